@@ -3,12 +3,10 @@
 from wardstat.operators.firsts import earliest, first_non_null, first_row, order_struct
 from wardstat.operators.numbering import number_rows, number_small
 from wardstat.operators.ranking import first_by, top_k
-from wardstat.operators.stats import approx_median, exact_median, hierarchy_rollup, histogram
+from wardstat.operators.stats import hierarchy_rollup, histogram
 
 __all__ = [
-    "approx_median",
     "earliest",
-    "exact_median",
     "first_by",
     "first_non_null",
     "first_row",

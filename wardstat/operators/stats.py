@@ -1,4 +1,4 @@
-"""Statistical operators: exact and approximate medians, histograms, rollups."""
+"""Statistical operators: equal-width histograms and hierarchy rollups."""
 
 from __future__ import annotations
 
@@ -8,39 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_median(
-    df: DataFrame, group_cols: Sequence[str], value: str, name: str = "median"
-) -> DataFrame:
-    """Exact, interpolated median of ``value`` per group (one row if no groups).
-
-    Rows are first collapsed to (group, value, count) in a distributed
-    aggregate, then ``percentile`` runs over distinct values weighted by their
-    counts. Its buffer per group therefore holds distinct values, not rows:
-    small for percentages and scores, however many rows repeat them.
-    """
-    present = df.where(F.col(value).isNotNull())
-    counted = present.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
-    agg = F.percentile(F.col(value), F.lit(0.5), F.col("_n")).alias(name)
-    if group_cols:
-        return counted.groupBy(*group_cols).agg(agg)
-    return counted.agg(agg)
-
-
-def approx_median(
-    df: DataFrame, group_cols: Sequence[str], value: str, name: str = "median", accuracy: int = 10000
-) -> DataFrame:
-    """Approximate median per group from a mergeable quantile sketch.
-
-    The result is one of the input values with rank error about 1/accuracy of
-    the count; the sketch size is bounded by ``accuracy``, not by the data.
-    """
-    agg = F.percentile_approx(F.col(value), 0.5, accuracy).alias(name)
-    present = df.where(F.col(value).isNotNull())
-    if group_cols:
-        return present.groupBy(*group_cols).agg(agg)
-    return present.agg(agg)
-
-
 def histogram(
     df: DataFrame,
     value: str,

@@ -144,8 +144,12 @@ REPORT_ROWS_SQL = (
 STRICT_REPORT_ROWS_SQL = f"SELECT * FROM ({REPORT_ROWS_SQL}) r WHERE completed_surveys IS NOT NULL"
 
 
-def with_report_rows(body: str, strict: bool = False) -> str:
-    """Prefix a query over ``report_rows`` with the CTE that builds them."""
+def with_report_rows(body: str, *ctes: str, strict: bool = False) -> str:
+    """Prefix a query over ``report_rows`` with the CTE that builds them.
+
+    ``ctes`` are further ``name AS (...)`` definitions placed after it.
+    """
     base = STRICT_REPORT_ROWS_SQL if strict else REPORT_ROWS_SQL
-    return f"WITH report_rows AS (\n{base}\n)\n{body}"
+    extra = "".join(f",\n{c}" for c in ctes)
+    return f"WITH report_rows AS (\n{base}\n){extra}\n{body}"
 

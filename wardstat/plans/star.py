@@ -554,9 +554,10 @@ JOIN loaded_survey s ON f.survey_id = s.survey_id"""
 STAR_REPORT_ROWS_SQL = f"SELECT * FROM ({FLATTEN_STAR_SQL}) x WHERE completed_surveys IS NOT NULL"
 
 
-def with_star_rows(body: str) -> str:
+def with_star_rows(body: str, *ctes: str) -> str:
     """Prefix a query over ``star_rows`` (report rows of the loaded star) with its CTE."""
-    return f"WITH star_rows AS (\n{STAR_REPORT_ROWS_SQL}\n)\n{body}"
+    extra = "".join(f",\n{c}" for c in ctes)
+    return f"WITH star_rows AS (\n{STAR_REPORT_ROWS_SQL}\n){extra}\n{body}"
 
 
 AUDIT_KEYS_SQL = """WITH
