@@ -500,41 +500,79 @@ DIM_COUNTY_SQL = f"WITH {_ORDERED_LANDED},\n{_COUNTY_CTE}\nSELECT * FROM county"
 
 DIM_SURVEY_SQL = f"WITH {_ORDERED_LANDED},\n{_SURVEY_CTE}\nSELECT * FROM survey"
 
-DIM_MEASURE_SQL = f"""WITH {_ORDERED_LANDED}
-SELECT measure_id, measure_start_date, measure_end_date
-FROM ordered
-QUALIFY row_number() OVER (PARTITION BY measure_id ORDER BY ord) = 1"""
-
-DIM_HOSPITAL_SQL = f"""WITH {_ORDERED_LANDED},
-{_COUNTY_CTE},
-firsts AS (
-  SELECT * FROM ordered
-  QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY ord) = 1
+_HOSPITAL_CTE = """hospital AS (
+  SELECT f.provider_id AS hospital_id, c.county_id, f.hospital_name, f.city, f.location
+  FROM (SELECT * FROM ordered
+        QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY ord) = 1) f
+  LEFT JOIN county c
+    ON f.county_name IS NOT DISTINCT FROM c.county_name AND f.state IS NOT DISTINCT FROM c.state
+   AND f.city IS NOT DISTINCT FROM c.city AND f.zip_code IS NOT DISTINCT FROM c.zipcode
+)"""
+
+_MEASURE_CTE = """measure AS (
+  SELECT measure_id, measure_start_date, measure_end_date FROM ordered
+  QUALIFY row_number() OVER (PARTITION BY measure_id ORDER BY ord) = 1
+)"""
+
+_FACT_CTE = """fact AS (
+  SELECT c.county_id, l.provider_id AS hospital_id, l.measure_id, s.survey_id,
+    CAST(round(l.completed_surveys) AS BIGINT) AS no_completed_surveys,
+    l.completed_surveys_footnote AS no_completed_surveys_footnote,
+    CASE WHEN abs(l.response_rate) < 9999.995 THEN CAST(l.response_rate AS DECIMAL(6,2)) END AS survey_response_rate_percent,
+    l.response_rate_footnote AS survey_response_footnote_percent,
+    CASE WHEN abs(l.linear_mean_value) < 9999.995 THEN CAST(l.linear_mean_value AS DECIMAL(6,2)) END AS linear_mean_value,
+    CASE WHEN abs(l.answer_percent) < 9999.995 THEN CAST(l.answer_percent AS DECIMAL(6,2)) END AS answer_percent,
+    CASE WHEN abs(l.star_rating) < 99.95 THEN CAST(l.star_rating AS DECIMAL(3,1)) END AS patient_survey_star_rating
+  FROM landed l
+  LEFT JOIN county c
+    ON l.county_name IS NOT DISTINCT FROM c.county_name AND l.state IS NOT DISTINCT FROM c.state
+   AND l.city IS NOT DISTINCT FROM c.city AND l.zip_code IS NOT DISTINCT FROM c.zipcode
+  LEFT JOIN survey s
+    ON l.question IS NOT DISTINCT FROM s.survey_question
+   AND l.answer_description IS NOT DISTINCT FROM s.survey_answer
+   AND l.star_rating_footnote IS NOT DISTINCT FROM s.patient_survey_star_rating_footnote
+)"""
+
+_BUILT = f"WITH {_ORDERED_LANDED},\n{_COUNTY_CTE},\n{_SURVEY_CTE},\n{_HOSPITAL_CTE},\n{_MEASURE_CTE},\n{_FACT_CTE}\n"
+
+DIM_MEASURE_SQL = _BUILT + "SELECT * FROM measure"
+
+DIM_HOSPITAL_SQL = _BUILT + "SELECT * FROM hospital"
+
+FACT_SURVEY_RESPONSE_SQL = _BUILT + "SELECT * FROM fact"
+
+
+def _sql_check(table: str, source: str, column: str, check: str, cond: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+        f"count(*) FILTER (WHERE {cond}) AS violations FROM {source}"
+    )
+
+
+_CHECK_SOURCES = {
+    "dim_county_details": "county",
+    "dim_hospital_details": "hospital",
+    "dim_measure_details": "measure",
+    "dim_survey_details": "survey",
+    "fact_survey_response": "fact",
+}
+
+CONFORM_CHECK_SQL = _BUILT + "\nUNION ALL\n".join(
+    [
+        _sql_check(t, _CHECK_SOURCES[t], c, "not_null", f"{c} IS NULL")
+        for t, cols in NOT_NULL.items()
+        for c in cols
+    ]
+    + [
+        _sql_check(t, _CHECK_SOURCES[t], c, "max_length", f"length({c}) > {n}")
+        for t, cols in MAX_LENGTHS.items()
+        for c, n in cols.items()
+    ]
+    + [
+        _sql_check("fact_survey_response", "landed", f, "out_of_range", f"abs({src}) >= {limit}")
+        for f, src, limit in RANGE_LIMITS
+    ]
 )
-SELECT f.provider_id AS hospital_id, c.county_id, f.hospital_name, f.city, f.location
-FROM firsts f LEFT JOIN county c
-  ON f.county_name IS NOT DISTINCT FROM c.county_name AND f.state IS NOT DISTINCT FROM c.state
- AND f.city IS NOT DISTINCT FROM c.city AND f.zip_code IS NOT DISTINCT FROM c.zipcode"""
-
-FACT_SURVEY_RESPONSE_SQL = f"""WITH {_ORDERED_LANDED},
-{_COUNTY_CTE},
-{_SURVEY_CTE}
-SELECT c.county_id, l.provider_id AS hospital_id, l.measure_id, s.survey_id,
-  CAST(round(l.completed_surveys) AS BIGINT) AS no_completed_surveys,
-  l.completed_surveys_footnote AS no_completed_surveys_footnote,
-  CASE WHEN abs(l.response_rate) < 9999.995 THEN CAST(l.response_rate AS DECIMAL(6,2)) END AS survey_response_rate_percent,
-  l.response_rate_footnote AS survey_response_footnote_percent,
-  CASE WHEN abs(l.linear_mean_value) < 9999.995 THEN CAST(l.linear_mean_value AS DECIMAL(6,2)) END AS linear_mean_value,
-  CASE WHEN abs(l.answer_percent) < 9999.995 THEN CAST(l.answer_percent AS DECIMAL(6,2)) END AS answer_percent,
-  CASE WHEN abs(l.star_rating) < 99.95 THEN CAST(l.star_rating AS DECIMAL(3,1)) END AS patient_survey_star_rating
-FROM landed l
-LEFT JOIN county c
-  ON l.county_name IS NOT DISTINCT FROM c.county_name AND l.state IS NOT DISTINCT FROM c.state
- AND l.city IS NOT DISTINCT FROM c.city AND l.zip_code IS NOT DISTINCT FROM c.zipcode
-LEFT JOIN survey s
-  ON l.question IS NOT DISTINCT FROM s.survey_question
- AND l.answer_description IS NOT DISTINCT FROM s.survey_answer
- AND l.star_rating_footnote IS NOT DISTINCT FROM s.patient_survey_star_rating_footnote"""
 
 FLATTEN_STAR_SQL = """SELECT h.hospital_id AS provider_id, h.hospital_name, h.location AS address,
   CAST(NULL AS VARCHAR) AS phone_number, h.city, c.state, c.zipcode AS zip_code, c.county_name,
@@ -553,6 +591,14 @@ JOIN loaded_survey s ON f.survey_id = s.survey_id"""
 
 STAR_REPORT_ROWS_SQL = f"SELECT * FROM ({FLATTEN_STAR_SQL}) x WHERE completed_surveys IS NOT NULL"
 
+REPORT_BASE_REBUILT_STAR_SQL = _BUILT + (
+    STAR_REPORT_ROWS_SQL.replace("loaded_fact", "fact")
+    .replace("loaded_county", "county")
+    .replace("loaded_hospital", "hospital")
+    .replace("loaded_measure", "measure")
+    .replace("loaded_survey", "survey")
+)
+
 
 def with_star_rows(body: str, *ctes: str) -> str:
     """Prefix a query over ``star_rows`` (report rows of the loaded star) with its CTE."""
