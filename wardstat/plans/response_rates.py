@@ -147,14 +147,14 @@ def first_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
     )
 
 
-def hospital_response_rates(rows: DataFrame) -> DataFrame:
+def hospital_response_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
     """Every hospital's first rate, positioned from highest to lowest.
 
     Positions are assigned without a global single-partition sort: rows are
     bucketed by rate, and each bucket is numbered in parallel from its offset.
     """
     ranked = number_rows(
-        first_rates(rows),
+        first_rates(rows, order),
         ["response_rate"],
         [F.col("response_rate").desc()],
         [F.col(c).asc() for c in HOSPITAL_KEY],
@@ -174,12 +174,16 @@ def _browse_order(sort: str) -> list[Column]:
 
 
 def browse_response_rates(
-    rows: DataFrame, state: str | None = None, sort: str = "rate_desc", n: int = 30
+    rows: DataFrame,
+    state: str | None = None,
+    sort: str = "rate_desc",
+    n: int = 30,
+    order: Column | None = None,
 ) -> DataFrame:
     """The first n hospital rates for one state or all, with the total before the limit."""
     if n < 10:
         raise ValueError("n must be at least 10")
-    groups = first_rates(rows)
+    groups = first_rates(rows, order)
     if state is not None:
         groups = groups.where(F.col("state") == F.lit(state))
     total = groups.select(F.count(F.lit(1))).scalar()
@@ -194,9 +198,10 @@ def response_rate_histogram(
     bins: int = 20,
     lo: float | None = None,
     hi: float | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """Hospitals per equal-width rate bin; bounds default to the data's range."""
-    groups = first_rates(rows)
+    groups = first_rates(rows, order)
     if state is not None:
         groups = groups.where(F.col("state") == F.lit(state))
     lo_c = F.lit(float(lo)) if lo is not None else groups.select(F.min("response_rate")).scalar()
@@ -219,9 +224,11 @@ def median_response_rate(rows: DataFrame, order: Column | None = None) -> DataFr
     return provider_first_rates(rows, order).agg(F.median("response_rate").alias("median_rate"))
 
 
-def approx_median_response_rate(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_median_response_rate(
+    rows: DataFrame, accuracy: int = 10000, order: Column | None = None
+) -> DataFrame:
     """Median over providers from a quantile sketch (rank error about 1/accuracy)."""
-    return provider_first_rates(rows).agg(
+    return provider_first_rates(rows, order).agg(
         F.percentile_approx("response_rate", 0.5, accuracy).alias("median_rate")
     )
 

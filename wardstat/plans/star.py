@@ -51,7 +51,7 @@ def star_order() -> Column:
     return order_struct(STAR_ROW_ORDER, nulls_last=True)
 
 
-def _number_by_first_row(firsts: DataFrame, name: str) -> DataFrame:
+def number_by_first_row(firsts: DataFrame, name: str) -> DataFrame:
     """Number combinations 1..n by the extract position of their first row."""
     flat = firsts.select(
         "*",
@@ -71,7 +71,7 @@ def _number_by_first_row(firsts: DataFrame, name: str) -> DataFrame:
 def dim_county(clean: DataFrame) -> DataFrame:
     """Distinct (county, state, city, ZIP) with a county name, numbered by first row."""
     firsts = earliest(clean.where(F.col("county_name").isNotNull()), COUNTY_KEY, extract_order(), "_first")
-    numbered = _number_by_first_row(firsts, "county_id")
+    numbered = number_by_first_row(firsts, "county_id")
     return numbered.select(
         "county_id", "county_name", "state", "city", F.col("zip_code").alias("zipcode")
     )
@@ -80,7 +80,7 @@ def dim_county(clean: DataFrame) -> DataFrame:
 def dim_survey(clean: DataFrame) -> DataFrame:
     """Distinct (question, answer, star footnote), nulls kept, numbered by first row."""
     firsts = earliest(clean, SURVEY_KEY, extract_order(), "_first")
-    numbered = _number_by_first_row(firsts, "survey_id")
+    numbered = number_by_first_row(firsts, "survey_id")
     return numbered.select(
         "survey_id",
         F.col("question").alias("survey_question"),
@@ -96,7 +96,7 @@ def _and(conds: Sequence[Column]) -> Column:
     return out
 
 
-def _county_lookup(df: DataFrame, county: DataFrame) -> DataFrame:
+def county_lookup(df: DataFrame, county: DataFrame) -> DataFrame:
     """Left-join the county key onto rows by (county, state, city, ZIP), nulls matching."""
     dim = county.select(
         F.col("county_id"),
@@ -116,7 +116,7 @@ def _county_lookup(df: DataFrame, county: DataFrame) -> DataFrame:
     return df.join(dim, cond, "left").drop("_c_name", "_c_state", "_c_city", "_c_zip")
 
 
-def _survey_lookup(df: DataFrame, survey: DataFrame) -> DataFrame:
+def survey_lookup(df: DataFrame, survey: DataFrame) -> DataFrame:
     """Left-join the survey key onto rows by (question, answer, footnote), nulls matching."""
     dim = survey.select(
         F.col("survey_id"),
@@ -142,7 +142,7 @@ def dim_hospital(clean: DataFrame, county: DataFrame) -> DataFrame:
         ["hospital_name", "city", "location", "county_name", "state", "zip_code"],
         extract_order(),
     )
-    keyed = _county_lookup(firsts, county)
+    keyed = county_lookup(firsts, county)
     return keyed.select(
         F.col("provider_id").alias("hospital_id"), "county_id", "hospital_name", "city", "location"
     )
@@ -162,7 +162,7 @@ def fact_survey_response(clean: DataFrame, county: DataFrame, survey: DataFrame)
     Values too large for their declared type become null here; the conform
     check counts them before any load.
     """
-    keyed = _survey_lookup(_county_lookup(clean, county), survey)
+    keyed = survey_lookup(county_lookup(clean, county), survey)
     return keyed.select(
         "county_id",
         F.col("provider_id").alias("hospital_id"),
