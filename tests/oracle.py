@@ -82,3 +82,8 @@ def _diff(a: Counter, b: Counter) -> str:
     only_a = list((a - b).items())[:5]
     only_b = list((b - a).items())[:5]
     return f"only in spark: {only_a}\nonly in duckdb: {only_b}"
+
+
+def canon(rows) -> list[tuple]:
+    """Rows as tuples in a fixed order that tolerates nulls."""
+    return sorted((tuple(r) for r in rows), key=repr)
