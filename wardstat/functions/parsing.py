@@ -64,9 +64,13 @@ def null_tokens(c: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """Parse text as a finite double; anything else (junk, inf, NaN) is null."""
-    value = F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """Parse text as a finite double; anything else (junk, inf, NaN) is null.
+
+    The cast runs only on text the pattern accepts: casting junk would go
+    through Java's exception path, which is far slower than the match.
+    """
+    value = F.when(c.rlike(NUMBER_PATTERN), F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_date(c: Column) -> Column:

@@ -9,6 +9,7 @@ and each report's lineage starts at a stored table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +70,12 @@ def report_builders(order: Column, with_record_columns: bool) -> dict[str, Calla
 
 
 def publish_reports(
-    spark: SparkSession, rows: DataFrame, out_dir: str, source: str = "extract"
+    spark: SparkSession, rows: DataFrame, out_dir: str, source: str = "extract", parallel: int = 4
 ) -> DataFrame:
     """Write report rows once, then every report to ``out_dir``/<report>.
 
+    Reports are small jobs over the same stored rows; ``parallel`` of them
+    are submitted at once so the cluster is not left idle between them.
     Returns one row per published table: report_name, row_count and path.
     """
     if source not in SOURCES:
@@ -81,10 +84,15 @@ def publish_reports(
     write_parquet(rows, base_path)
     base = spark.read.parquet(base_path)
     order = extract_order() if source == "extract" else star_order()
-    published = []
-    for name, build in report_builders(order, source == "extract").items():
+
+    def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = f"{out_dir}/{name}"
-        published.append((name, write_parquet(build(base), path), path))
+        return name, write_parquet(build(base), path), path
+
+    builders = list(report_builders(order, source == "extract").items())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        published = list(pool.map(publish_one, builders))
     return spark.createDataFrame(published, "report_name string, row_count bigint, path string")
 
 

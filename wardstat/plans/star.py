@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.operators.firsts import earliest, first_row, order_struct
+from wardstat.operators.joins import broadcast_if_at_most, sized_side
 from wardstat.operators.numbering import number_rows
 from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract
 from wardstat.schema import (
@@ -97,7 +98,11 @@ def _and(conds: Sequence[Column]) -> Column:
 
 
 def county_lookup(df: DataFrame, county: DataFrame) -> DataFrame:
-    """Left-join the county key onto rows by (county, state, city, ZIP), nulls matching."""
+    """Left-join the county key onto rows by (county, state, city, ZIP), nulls matching.
+
+    ``county`` should come from ``sized_side`` (or be known small) so that the
+    rows are not shuffled for the lookup.
+    """
     dim = county.select(
         F.col("county_id"),
         F.col("county_name").alias("_c_name"),
@@ -179,9 +184,13 @@ def fact_survey_response(clean: DataFrame, county: DataFrame, survey: DataFrame)
 
 
 def build_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables from cleaned extract rows (lazy; callers materialise)."""
-    county = dim_county(clean)
-    survey = dim_survey(clean)
+    """The five star tables from cleaned extract rows.
+
+    The county and survey dimensions are materialised and size-checked first;
+    the fact and hospital lookups then broadcast them when they are small.
+    """
+    county = sized_side(dim_county(clean))
+    survey = sized_side(dim_survey(clean))
     return {
         "dim_county_details": county,
         "dim_hospital_details": dim_hospital(clean, county),
@@ -287,9 +296,11 @@ def star_refresh(
 
     county = stage("dim_county_details", dim_county(clean))
     survey = stage("dim_survey_details", dim_survey(clean))
-    stage("dim_hospital_details", dim_hospital(clean, county))
+    county_side = broadcast_if_at_most(county, counts["dim_county_details"])
+    survey_side = broadcast_if_at_most(survey, counts["dim_survey_details"])
+    stage("dim_hospital_details", dim_hospital(clean, county_side))
     stage("dim_measure_details", dim_measure(clean))
-    stage("fact_survey_response", fact_survey_response(clean, county, survey))
+    stage("fact_survey_response", fact_survey_response(clean, county_side, survey_side))
 
     failed = [
         (r["table_name"], r["column_name"], r["check_name"], int(r["violations"]))
@@ -426,7 +437,7 @@ def dim_county_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_hospital_job(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
-    return dim_hospital(clean, dim_county(clean))
+    return dim_hospital(clean, sized_side(dim_county(clean)))
 
 
 def dim_measure_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +450,7 @@ def dim_survey_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_survey_response_job(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
-    return fact_survey_response(clean, dim_county(clean), dim_survey(clean))
+    return fact_survey_response(clean, sized_side(dim_county(clean)), sized_side(dim_survey(clean)))
 
 
 def conform_check_job(spark: SparkSession, folder: str) -> DataFrame:
