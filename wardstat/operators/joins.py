@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def sized_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, broadcast only if it has at most ``max_rows`` rows."""
-    stored = df.checkpoint(eager=True)
+def sized_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """``df`` broadcast only if it has at most ``max_rows`` rows.
+
+    With ``materialize`` the side is first checkpointed, so it is computed
+    once for both the count and the join; a side that is already a stored
+    table is counted directly.
+    """
+    stored = df.checkpoint(eager=True) if materialize else df
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 

@@ -186,15 +186,16 @@ def fact_survey_response(clean: DataFrame, county: DataFrame, survey: DataFrame)
 def build_star(clean: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from cleaned extract rows.
 
-    The county and survey dimensions are materialised and size-checked first;
-    the fact and hospital lookups then broadcast them when they are small.
+    Every dimension is materialised and size-checked first; the fact and
+    hospital lookups (and any later join back to the flat layout) then
+    broadcast them when they are small.
     """
     county = sized_side(dim_county(clean))
     survey = sized_side(dim_survey(clean))
     return {
         "dim_county_details": county,
-        "dim_hospital_details": dim_hospital(clean, county),
-        "dim_measure_details": dim_measure(clean),
+        "dim_hospital_details": sized_side(dim_hospital(clean, county)),
+        "dim_measure_details": sized_side(dim_measure(clean)),
         "dim_survey_details": survey,
         "fact_survey_response": fact_survey_response(clean, county, survey),
     }
@@ -322,14 +323,15 @@ def flatten_star(tables: dict[str, DataFrame]) -> DataFrame:
     """Inner-join the fact to its four dimensions into the flat report layout.
 
     Plain equality: null or dangling keys drop the row, and a key repeated in
-    a dimension multiplies it. Small dimensions are broadcast by the planner
-    from their measured size; large ones shuffle-join.
+    a dimension multiplies it. Each dimension is counted and broadcast when
+    within the row bound, so the fact streams through without a shuffle; a
+    larger one shuffle-joins, with skewed keys split by adaptive execution.
     """
     fact = tables["fact_survey_response"].alias("f")
-    county = tables["dim_county_details"].alias("c")
-    hospital = tables["dim_hospital_details"].alias("h")
-    measure = tables["dim_measure_details"].alias("m")
-    survey = tables["dim_survey_details"].alias("s")
+    county = sized_side(tables["dim_county_details"], materialize=False).alias("c")
+    hospital = sized_side(tables["dim_hospital_details"], materialize=False).alias("h")
+    measure = sized_side(tables["dim_measure_details"], materialize=False).alias("m")
+    survey = sized_side(tables["dim_survey_details"], materialize=False).alias("s")
     joined = (
         fact.join(county, F.col("f.county_id") == F.col("c.county_id"))
         .join(hospital, F.col("f.hospital_id") == F.col("h.hospital_id"))
@@ -390,7 +392,7 @@ def audit_keys(tables: dict[str, DataFrame], names: dict[str, str] | None = None
         probe = df
         for col, dim in fks:
             keys = tables[dim].select(F.col(pk[dim]).alias(f"_k_{col}")).distinct()
-            keys = keys.withColumn(f"_hit_{col}", F.lit(True))
+            keys = sized_side(keys.withColumn(f"_hit_{col}", F.lit(True)))
             probe = probe.join(keys, probe[col] == keys[f"_k_{col}"], "left")
         aggs = []
         for col, _ in fks:
