@@ -78,6 +78,8 @@ CASES = {
     "correlation_matrix": (care.correlation_matrix_job, care.CORRELATION_MATRIX_SQL),
     "nurse_correlations": (care.nurse_correlations_job, care.NURSE_CORRELATIONS_SQL),
     "nurse_rating_pairs": (care.nurse_rating_pairs_job, care.NURSE_RATING_PAIRS_SQL),
+    "resent_records": (quality.resent_records_job, quality.RESENT_RECORDS_SQL),
+    "response_rate_trend": (response_rates.response_rate_trend_job, response_rates.RESPONSE_RATE_TREND_SQL),
 }
 
 
@@ -100,3 +102,17 @@ def test_schemas_are_stable(spark):
     for name in ["top_hospitals", "overview_kpis", "dimension_correlations", "rating_tree"]:
         job, _ = CASES[name]
         assert job(spark, small).schema == job(spark, large).schema
+
+
+def test_wide_matrix_carries_the_long_values(spark):
+    folder = data_dir("odd")
+    long = {(r.provider_id, r.care_dimension): r.avg_score for r in care.hospital_dimension_matrix_job(spark, folder).collect()}
+    wide = care.hospital_dimension_matrix_wide_job(spark, folder)
+    dims = wide.columns[1:]
+    assert dims == sorted(dims)
+    cells = {}
+    for row in wide.collect():
+        for d in dims:
+            if row[d] is not None:
+                cells[(row.provider_id, d)] = row[d]
+    assert cells == long

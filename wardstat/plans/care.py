@@ -69,6 +69,23 @@ def hospital_dimension_matrix(scores: DataFrame) -> DataFrame:
     )
 
 
+def hospital_dimension_matrix_wide(matrix: DataFrame, dimensions: Sequence[str] | None = None) -> DataFrame:
+    """The matrix as the dashboard shows it: one row per provider, one column per dimension.
+
+    Columns follow ascending dimension name; a provider without rows for a
+    dimension has null there. Without ``dimensions`` the names are found
+    first with a small distinct query (dimensions are few).
+    """
+    if dimensions is None:
+        dimensions = [
+            r.care_dimension
+            for r in matrix.select("care_dimension").distinct().orderBy("care_dimension").collect()
+        ]
+    return matrix.groupBy("provider_id").pivot("care_dimension", sorted(dimensions)).agg(
+        F.first("avg_score")
+    )
+
+
 def dimension_correlations(
     matrix: DataFrame, outcomes: Sequence[str] = OUTCOMES, min_pairs: int = 5
 ) -> DataFrame:
@@ -157,6 +174,10 @@ def hospital_dimension_matrix_job(spark: SparkSession, folder: str) -> DataFrame
     return _matrix(spark, folder)
 
 
+def hospital_dimension_matrix_wide_job(spark: SparkSession, folder: str) -> DataFrame:
+    return hospital_dimension_matrix_wide(_matrix(spark, folder))
+
+
 def dimension_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return dimension_correlations(_matrix(spark, folder))
 

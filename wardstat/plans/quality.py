@@ -1,9 +1,11 @@
-"""Data-quality jobs over the raw extract: profile, quarantine, repeated records.
+"""Data-quality jobs over the raw extract: profile, quarantine, repeats, re-sends.
 
 The profile is one pass: every per-column counter is a conditional count in a
 single global aggregate (partial on each task), unpivoted afterwards. The
 quarantine list unpivots only the seven parsed columns and keeps the cells
-that carry text but give no value.
+that carry text but give no value. Repeated records are verbatim copies of a
+file's record; re-sent records are the same hospital, measure and period
+delivered again by a later (correction) file.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from wardstat.functions.parsing import (
     is_unparsed_date,
     is_unparsed_number,
 )
-from wardstat.schema import DATE_COLUMNS, NUMERIC_COLUMNS, SURVEY_COLUMNS
+from wardstat.operators.firsts import order_struct
+from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract
+from wardstat.schema import DATE_COLUMNS, EXTRACT_ORDER, NUMERIC_COLUMNS, SURVEY_COLUMNS
 from wardstat.sources.extract import read_extract_folder
 from wardstat.sources.sinks import new_run_dir, write_parquet
 
@@ -83,6 +87,47 @@ def repeated_records(raw: DataFrame) -> DataFrame:
     )
 
 
+RESENT_KEY = ["provider_id", "measure_id", "measure_start_date", "measure_end_date"]
+RESENT_VALUES = ["completed_surveys", "response_rate", "star_rating", "answer_percent", "linear_mean_value"]
+
+
+def resent_records(clean: DataFrame) -> DataFrame:
+    """Hospital-measure-period records delivered by more than one file.
+
+    Correction files re-send records of an earlier period; this lists each
+    such record with its number of delivering files, the first and the latest
+    delivery (extract order) and their values, and whether any value changed.
+    Aggregates only, so a provider with a large share of rows is reduced on
+    every task before the shuffle.
+    """
+    keyed = clean.where(
+        F.col("provider_id").isNotNull()
+        & F.col("measure_id").isNotNull()
+        & F.col("measure_start_date").isNotNull()
+    )
+    order = order_struct(EXTRACT_ORDER)
+    payload = F.struct(F.col("source_file"), *[F.col(c) for c in RESENT_VALUES])
+    grouped = keyed.groupBy(*RESENT_KEY).agg(
+        F.count_distinct("source_file").alias("deliveries"),
+        F.min_by(payload, order).alias("_first"),
+        F.max_by(payload, order).alias("_last"),
+    )
+    resent = grouped.where(F.col("deliveries") > 1)
+    changed = None
+    for c in RESENT_VALUES:
+        diff = ~F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
+        changed = diff if changed is None else changed | diff
+    return resent.select(
+        *RESENT_KEY,
+        "deliveries",
+        F.col("_first.source_file").alias("first_file"),
+        F.col("_last.source_file").alias("latest_file"),
+        *[F.col(f"_first.{c}").alias(f"first_{c}") for c in RESENT_VALUES],
+        *[F.col(f"_last.{c}").alias(f"latest_{c}") for c in RESENT_VALUES],
+        changed.alias("changed"),
+    )
+
+
 # --- jobs over a folder of tables ------------------------------------------------
 
 
@@ -101,6 +146,10 @@ def repeated_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_records(read_extract_folder(spark, folder))
 
 
+def resent_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return resent_records(clean_extract(read_extract_folder(spark, folder)))
+
+
 # --- DuckDB statements of the same results (used by the tests) ------------------
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
@@ -138,3 +187,26 @@ UNPARSED_VALUES_SQL = "\nUNION ALL\n".join(
 
 REPEATED_RECORDS_SQL = """SELECT source_file, record_no, count(*) AS copies FROM survey_extract
 GROUP BY source_file, record_no HAVING count(*) > 1"""
+
+_RESENT_FIRST = ", ".join(f"f.{c} AS first_{c}" for c in RESENT_VALUES)
+_RESENT_LAST = ", ".join(f"l.{c} AS latest_{c}" for c in RESENT_VALUES)
+_RESENT_CHANGED = " OR ".join(f"f.{c} IS DISTINCT FROM l.{c}" for c in RESENT_VALUES)
+
+RESENT_RECORDS_SQL = f"""WITH landed AS ({LANDED_ROWS_SQL}),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY provider_id, measure_id, measure_start_date, measure_end_date
+                               ORDER BY received_at, source_file, record_no) AS rn_first,
+            row_number() OVER (PARTITION BY provider_id, measure_id, measure_start_date, measure_end_date
+                               ORDER BY received_at DESC, source_file DESC, record_no DESC) AS rn_last,
+            count(DISTINCT source_file) OVER (PARTITION BY provider_id, measure_id, measure_start_date, measure_end_date) AS deliveries
+  FROM landed
+  WHERE provider_id IS NOT NULL AND measure_id IS NOT NULL AND measure_start_date IS NOT NULL
+)
+SELECT f.provider_id, f.measure_id, f.measure_start_date, f.measure_end_date, f.deliveries,
+       f.source_file AS first_file, l.source_file AS latest_file, {_RESENT_FIRST}, {_RESENT_LAST},
+       ({_RESENT_CHANGED}) AS changed
+FROM keyed f JOIN keyed l
+  ON f.provider_id = l.provider_id AND f.measure_id = l.measure_id
+ AND f.measure_start_date = l.measure_start_date
+ AND f.measure_end_date IS NOT DISTINCT FROM l.measure_end_date
+WHERE f.rn_first = 1 AND l.rn_last = 1 AND f.deliveries > 1"""

@@ -244,6 +244,25 @@ def state_response_rates(rows: DataFrame) -> DataFrame:
     return ranked.select("position", "state", "avg_response_rate")
 
 
+def response_rate_trend(rows: DataFrame) -> DataFrame:
+    """Mean response rate per measure and reporting period, across the refreshes.
+
+    Periods are the measures' start dates; each row counts once. hospitals is
+    the number of distinct providers reporting a rate for that measure and
+    period.
+    """
+    rated = rows.where(
+        F.col("response_rate").isNotNull()
+        & F.col("measure_id").isNotNull()
+        & F.col("measure_start_date").isNotNull()
+    )
+    return rated.groupBy("measure_id", "measure_start_date").agg(
+        F.avg("response_rate").alias("avg_response_rate"),
+        F.count_distinct("provider_id").alias("hospitals"),
+        F.count(F.lit(1)).alias("report_rows"),
+    )
+
+
 # --- jobs over a folder of tables ------------------------------------------------
 
 
@@ -311,6 +330,10 @@ def state_response_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     return state_response_rates(_rows(spark, folder))
 
 
+def response_rate_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return response_rate_trend(_rows(spark, folder))
+
+
 # --- DuckDB statements of the same results (used by the tests) ------------------
 
 _ORDER = "received_at, source_file, record_no"
@@ -437,3 +460,11 @@ STATE_RESPONSE_RATES_SQL = with_report_rows(
 FROM (SELECT state, avg(response_rate) AS avg_response_rate FROM report_rows
       WHERE response_rate IS NOT NULL AND state IS NOT NULL GROUP BY state) g"""
 )
+
+RESPONSE_RATE_TREND_SQL = with_report_rows(
+    """SELECT measure_id, measure_start_date, avg(response_rate) AS avg_response_rate,
+       count(DISTINCT provider_id) AS hospitals, count(*) AS report_rows
+FROM report_rows
+WHERE response_rate IS NOT NULL AND measure_id IS NOT NULL AND measure_start_date IS NOT NULL
+GROUP BY measure_id, measure_start_date"""
+)
