@@ -54,3 +54,24 @@ def test_quoted_line_breaks_and_tokens(spark):
     assert typed["010002"].completed_surveys == 300.0
     assert typed["010001"].response_rate == 45.0
     assert str(typed["010001"].measure_start_date) == "2015-04-01"
+
+
+def test_split_files_number_records_in_file_order(spark):
+    # Made-up delivery large enough to be read in several splits.
+    headers = list(CSV_HEADERS)
+    folder = tempfile.mkdtemp(prefix="wardstat-csv-")
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(_csv_line(headers) + "\n")
+        for i in range(3000):
+            rec = {h: "x" * 40 for h in headers}
+            rec["Provider ID"] = str(i)
+            f.write(_csv_line([rec[h] for h in headers]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        assert spark.read.option("header", True).csv(folder).rdd.getNumPartitions() > 1
+        raw = read_extract_csv(spark, folder, multi_line=False)
+        got = [(r.record_no, r.provider_id) for r in raw.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == [(i + 1, str(i)) for i in range(3000)]

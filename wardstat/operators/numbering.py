@@ -23,17 +23,23 @@ def number_rows(
     bucket_order: Sequence[Column],
     within_order: Sequence[Column],
     name: str = "position",
+    restart_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = 1..n following (bucket_order, within_order).
 
     ``bucket_cols`` must be the leading columns of the total order and
     ``bucket_order`` their sort expressions; ``within_order`` completes the
-    order inside a bucket. Only the bucket-count table (one row per distinct
-    bucket) is numbered in a single partition.
+    order inside a bucket. With ``restart_cols`` numbering starts again at 1
+    for each of their values (they must be among ``bucket_cols``). Only the
+    bucket-count table (one row per distinct bucket) is ordered in a window.
     """
     keys = [F.col(c) for c in bucket_cols]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    running = (
+        Window.partitionBy(*[F.col(c) for c in restart_cols])
+        .orderBy(*bucket_order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = counts.select(
         *keys, F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_offset")
     )

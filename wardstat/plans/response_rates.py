@@ -350,28 +350,28 @@ _RANKING = """ranking AS (
         WHERE measure_id IS NOT NULL GROUP BY measure_id) m
 )"""
 
-def _report_ctes(*ctes: str, body: str) -> str:
-    return with_report_rows(body, *ctes)
-
-
-MEASURE_RANKING_SQL = _report_ctes(_TUPLES, _RANKING, body="SELECT * FROM ranking")
-
-RESPONSE_RATE_POINTS_SQL = _report_ctes(
+MEASURE_RANKING_SQL = with_report_rows(
+    "SELECT * FROM ranking",
     _TUPLES,
     _RANKING,
-    body="SELECT t.* FROM tuples t WHERE t.measure_id IN (SELECT measure_id FROM ranking WHERE position <= 10)",
 )
 
-RESPONSE_RATE_SUMMARY_SQL = _report_ctes(
+RESPONSE_RATE_POINTS_SQL = with_report_rows(
+    "SELECT t.* FROM tuples t WHERE t.measure_id IN (SELECT measure_id FROM ranking WHERE position <= 10)",
     _TUPLES,
     _RANKING,
-    body="""SELECT r.position, t.measure_id, count(*) AS hospitals,
+)
+
+RESPONSE_RATE_SUMMARY_SQL = with_report_rows(
+    """SELECT r.position, t.measure_id, count(*) AS hospitals,
   round_even(avg(response_rate) * 10, 0) / 10 AS mean_rate,
   round_even(median(response_rate) * 10, 0) / 10 AS median_rate,
   round_even(min(response_rate) * 10, 0) / 10 AS min_rate,
   round_even(max(response_rate) * 10, 0) / 10 AS max_rate
 FROM tuples t JOIN ranking r ON t.measure_id = r.measure_id AND r.position <= 10
 GROUP BY r.position, t.measure_id""",
+    _TUPLES,
+    _RANKING,
 )
 
 TOP_COUNTIES_SQL = with_report_rows(
@@ -403,31 +403,31 @@ _GROUPS = f"""groups AS (
   GROUP BY provider_id, hospital_name, city, state
 )"""
 
-HOSPITAL_RESPONSE_RATES_SQL = _report_ctes(
-    _GROUPS,
-    body="""SELECT row_number() OVER (ORDER BY response_rate DESC, provider_id, hospital_name, city, state) AS position,
+HOSPITAL_RESPONSE_RATES_SQL = with_report_rows(
+    """SELECT row_number() OVER (ORDER BY response_rate DESC, provider_id, hospital_name, city, state) AS position,
        provider_id, hospital_name, city, state, response_rate
 FROM groups""",
+    _GROUPS,
 )
 
-BROWSE_RESPONSE_RATES_SQL = _report_ctes(
-    _GROUPS,
-    body="""SELECT CAST(row_number() OVER (ORDER BY response_rate DESC, provider_id, hospital_name, city, state) AS INTEGER) AS position,
+BROWSE_RESPONSE_RATES_SQL = with_report_rows(
+    """SELECT CAST(row_number() OVER (ORDER BY response_rate DESC, provider_id, hospital_name, city, state) AS INTEGER) AS position,
        provider_id, hospital_name, city, state, response_rate,
        (SELECT count(*) FROM groups) AS total
 FROM groups
 ORDER BY position LIMIT 30""",
+    _GROUPS,
 )
 
-RESPONSE_RATE_HISTOGRAM_SQL = _report_ctes(
-    _GROUPS,
-    "bounds AS (SELECT min(response_rate) AS lo, max(response_rate) AS hi FROM groups)",
-    body="""SELECT bin, lo + (bin - 1) * (hi - lo) / 20 AS bin_lo, lo + bin * (hi - lo) / 20 AS bin_hi,
+RESPONSE_RATE_HISTOGRAM_SQL = with_report_rows(
+    """SELECT bin, lo + (bin - 1) * (hi - lo) / 20 AS bin_lo, lo + bin * (hi - lo) / 20 AS bin_hi,
        count(*) AS hospitals
 FROM (SELECT CAST(CASE WHEN hi = lo THEN 1 WHEN response_rate = hi THEN 20
                   ELSE floor((response_rate - lo) * 20 / (hi - lo)) + 1 END AS INTEGER) AS bin, lo, hi
       FROM groups, bounds WHERE response_rate BETWEEN lo AND hi) b
 GROUP BY bin, lo, hi""",
+    _GROUPS,
+    "bounds AS (SELECT min(response_rate) AS lo, max(response_rate) AS hi FROM groups)",
 )
 
 _PROVIDER_FIRST = """SELECT median(r) AS median_rate FROM (

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
+from wardstat.operators.numbering import number_rows
 from wardstat.schema import CSV_HEADERS, FILE_COLUMNS, SURVEY_COLUMNS
 
 
@@ -61,11 +61,21 @@ def read_extract_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
         *[F.col(f"`{h}`").alias(name) for h, name in CSV_HEADERS.items() if h in raw.columns],
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_read_pos"),
     )
     for name in SURVEY_COLUMNS:
         if name not in renamed.columns:
             renamed = renamed.withColumn(name, F.lit(None).cast("string"))
-    per_file = Window.partitionBy("source_file").orderBy("_read_pos")
-    numbered = renamed.withColumn("record_no", F.row_number().over(per_file).cast("long"))
+    # A split's records follow those of earlier splits of the same file, and
+    # within a split the read position grows; number per file from per-split
+    # offsets so a large file is not funnelled through one task.
+    numbered = number_rows(
+        renamed,
+        ["source_file", "_block"],
+        [F.col("_block").asc()],
+        [F.col("_read_pos").asc()],
+        name="record_no",
+        restart_cols=["source_file"],
+    )
     return numbered.select(*FILE_COLUMNS, *SURVEY_COLUMNS)
