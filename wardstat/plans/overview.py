@@ -120,18 +120,40 @@ def top_state(rows: DataFrame) -> DataFrame:
 
 
 def overview_kpis(rows: DataFrame, order: Column | None = None) -> DataFrame:
-    """The headline strip as one row; each part is a scalar subquery.
+    """The headline strip as one row, from two aggregations over the rows.
 
-    A part with no row gives nulls; the totals of an empty input are 0.
+    One global aggregate gives the totals and the best-rate row (the first
+    row, in ``order``, among those with the highest rate). One aggregate per
+    (city, state), null keys kept, feeds both the top city and the top state,
+    so the rows are read twice rather than once per figure. A part with no
+    row gives nulls; the totals of an empty input are 0.
     """
-    best = best_response_rate(rows, order).select(F.struct("hospital_name", "response_rate")).scalar()
-    city = top_city(rows).select(F.struct("city", "state", "surveys")).scalar()
-    state = top_state(rows).select(F.struct("state", "surveys")).scalar()
-    return overview_totals(rows).select(
+    order = order if order is not None else extract_order()
+    rate = F.col("response_rate")
+    best_key = F.when(rate.isNotNull(), F.struct((-rate).alias("_neg_rate"), order.alias("_order")))
+    overall = rows.agg(
+        _sum0("completed_surveys").cast("long").alias("total_surveys"),
+        F.count_distinct("provider_id").alias("total_hospitals"),
+        F.min_by(F.struct("hospital_name", "response_rate"), best_key).alias("_best"),
+    )
+    places = rows.groupBy("city", "state").agg(F.sum("completed_surveys").alias("_s"))
+    city = first_by(
+        places.where(F.col("city").isNotNull() & F.col("state").isNotNull()).select(
+            "city", "state", F.coalesce(F.col("_s"), F.lit(0.0)).alias("surveys")
+        ),
+        [F.col("surveys").desc(), F.col("city").asc(), F.col("state").asc()],
+    ).select(F.struct("city", "state", F.col("surveys").cast("long").alias("surveys"))).scalar()
+    state = first_by(
+        places.where(F.col("state").isNotNull())
+        .groupBy("state")
+        .agg(F.coalesce(F.sum("_s"), F.lit(0.0)).alias("surveys")),
+        [F.col("surveys").desc(), F.col("state").asc()],
+    ).select(F.struct("state", F.col("surveys").cast("long").alias("surveys"))).scalar()
+    return overall.select(
         "total_surveys",
         "total_hospitals",
-        best.getField("hospital_name").alias("best_hospital_name"),
-        best.getField("response_rate").alias("best_response_rate"),
+        F.col("_best.hospital_name").alias("best_hospital_name"),
+        F.col("_best.response_rate").alias("best_response_rate"),
         city.getField("city").alias("top_city"),
         city.getField("state").alias("top_city_state"),
         city.getField("surveys").alias("top_city_surveys"),
