@@ -84,6 +84,6 @@ def _diff(a: Counter, b: Counter) -> str:
     return f"only in spark: {only_a}\nonly in duckdb: {only_b}"
 
 
-def canon(rows) -> list[tuple]:
-    """Rows as tuples in a fixed order that tolerates nulls."""
-    return sorted((tuple(r) for r in rows), key=repr)
+def canon(rows, places: int = 9) -> list[tuple]:
+    """Rows as tuples in a fixed order that tolerates nulls; floats rounded."""
+    return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=repr)
