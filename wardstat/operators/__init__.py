@@ -1,6 +1,12 @@
 """Reusable DataFrame operators; they take column names and know nothing of surveys."""
 
-from wardstat.operators.firsts import earliest, first_non_null, first_row, order_struct
+from wardstat.operators.firsts import (
+    earliest_by,
+    first_non_null,
+    first_non_null_by,
+    first_row,
+    order_struct,
+)
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
 from wardstat.operators.numbering import number_rows, number_small
 from wardstat.operators.ranking import first_by, top_k
@@ -9,9 +15,10 @@ from wardstat.operators.stats import hierarchy_rollup, histogram
 __all__ = [
     "broadcast_if_at_most",
     "sized_side",
-    "earliest",
+    "earliest_by",
     "first_by",
     "first_non_null",
+    "first_non_null_by",
     "first_row",
     "hierarchy_rollup",
     "histogram",

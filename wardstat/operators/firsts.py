@@ -48,6 +48,38 @@ def first_row(
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload])
 
 
-def earliest(df: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
-    """Distinct key tuples (nulls kept as values) with the order value of their first row."""
-    return df.groupBy(*keys).agg(F.min(order).alias(name))
+def earliest_by(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str) -> DataFrame:
+    """Distinct key tuples (nulls kept as values) with the order of their first row.
+
+    The order is given as columns and aggregated in two levels.
+
+    A struct-valued ``min`` cannot live in a hash-aggregation buffer, so Spark
+    would sort every input partition for it. Here the fact-sized level groups
+    by the keys plus all but the last order column and takes ``min`` of the
+    last one (a hash aggregate over fixed-width values); only the much smaller
+    result is reduced to one struct per key.
+    """
+    *prefix, last = order_cols
+    level1 = df.groupBy(*keys, *prefix).agg(F.min(last).alias("_last"))
+    fields = [F.col(c) for c in prefix] + [F.col("_last").alias(last)]
+    return level1.groupBy(*keys).agg(F.min(F.struct(*fields)).alias(name))
+
+
+def first_non_null_by(
+    df: DataFrame, keys: Sequence[str], value: str, order_cols: Sequence[str], name: str
+) -> DataFrame:
+    """Per key, ``value`` of the earliest row where it is not null, in two levels.
+
+    As in ``earliest_by``, the fact-sized level is a hash aggregate over
+    (keys, order prefix) with fixed-width buffers; the second level orders
+    the few candidates per key by the full order. Keys with no value give null.
+    """
+    *prefix, last = order_cols
+    v = F.col(value)
+    level1 = df.groupBy(*keys, *prefix).agg(
+        F.min_by(v, F.when(v.isNotNull(), F.col(last))).alias("_v"),
+        F.min(F.when(v.isNotNull(), F.col(last))).alias("_last"),
+    )
+    fields = [F.col(c) for c in prefix] + [F.col("_last").alias(last)]
+    order = F.when(F.col("_v").isNotNull(), F.struct(*fields))
+    return level1.groupBy(*keys).agg(F.min_by(F.col("_v"), order).alias(name))

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.numeric import digit_id_order
-from wardstat.operators.firsts import first_non_null
 from wardstat.operators.ranking import first_by, top_k
 from wardstat.plans.cleaning import report_rows, with_report_rows
-from wardstat.plans.star import extract_order, star_report_rows, with_star_rows
+from wardstat.plans.star import extract_order, first_value, star_report_rows, with_star_rows
 from wardstat.sources.extract import read_extract_folder
 from wardstat.sources.warehouse import read_loaded_star
 
@@ -30,12 +29,8 @@ def surveys_by_hospital(rows: DataFrame, n: int = 20, order: Column | None = Non
     """
     if not 20 <= n <= 200:
         raise ValueError("n must be between 20 and 200")
-    order = order if order is not None else extract_order()
-    grouped = (
-        rows.where(F.col("provider_id").isNotNull() & F.col("hospital_name").isNotNull())
-        .groupBy("provider_id", "hospital_name")
-        .agg(first_non_null(F.col("completed_surveys"), order).alias("completed_surveys"))
-    )
+    named = rows.where(F.col("provider_id").isNotNull() & F.col("hospital_name").isNotNull())
+    grouped = first_value(named, ["provider_id", "hospital_name"], "completed_surveys", order)
     sort = digit_id_order(F.col("provider_id")) + [F.col("provider_id"), F.col("hospital_name")]
     return top_k(grouped, sort, n, "position").select(
         "position", "provider_id", "hospital_name", "completed_surveys"
@@ -52,11 +47,8 @@ def overview_totals(rows: DataFrame) -> DataFrame:
 
 def overview_totals_hospital_grain(rows: DataFrame, order: Column | None = None) -> DataFrame:
     """Each provider's first non-null survey count added once."""
-    order = order if order is not None else extract_order()
-    per_provider = (
-        rows.where(F.col("provider_id").isNotNull())
-        .groupBy("provider_id")
-        .agg(first_non_null(F.col("completed_surveys"), order).alias("completed_surveys"))
+    per_provider = first_value(
+        rows.where(F.col("provider_id").isNotNull()), ["provider_id"], "completed_surveys", order
     )
     return per_provider.agg(
         _sum0("completed_surveys").cast("long").alias("total_surveys"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardstat.plans import care, overview, ratings, response_rates
 from wardstat.plans.cleaning import report_rows
-from wardstat.plans.star import extract_order, star_order, star_report_rows
+from wardstat.plans.star import star_order, star_report_rows
 from wardstat.sources.extract import read_extract_folder
 from wardstat.sources.sinks import new_run_dir, write_parquet
 from wardstat.sources.warehouse import read_loaded_star
@@ -24,8 +24,10 @@ from wardstat.sources.warehouse import read_loaded_star
 SOURCES = ("extract", "star")
 
 
-def report_builders(order: Column, with_record_columns: bool) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """Every report over report rows; ``order`` decides what 'first' means."""
+def report_builders(
+    order: Column | None, with_record_columns: bool
+) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Every report over report rows; ``order`` decides what 'first' means (None: extract order)."""
 
     def matrix(rows: DataFrame) -> DataFrame:
         return care.hospital_dimension_matrix(care.labelled_scores(rows))
@@ -83,7 +85,7 @@ def publish_reports(
     base_path = f"{out_dir}/_report_rows"
     write_parquet(rows, base_path)
     base = spark.read.parquet(base_path)
-    order = extract_order() if source == "extract" else star_order()
+    order = None if source == "extract" else star_order()
 
     def publish_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int, str]:
         name, build = item

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.numeric import round_half_even
-from wardstat.operators.firsts import first_non_null
 from wardstat.operators.numbering import number_rows, number_small
 from wardstat.operators.ranking import top_k
 from wardstat.operators.stats import histogram
 from wardstat.plans.cleaning import report_rows, with_report_rows
-from wardstat.plans.star import extract_order, star_order, star_report_rows, with_star_rows
+from wardstat.plans.star import first_value, star_order, star_report_rows, with_star_rows
 from wardstat.sources.extract import read_extract_folder
 from wardstat.sources.warehouse import read_loaded_star
 
@@ -138,13 +137,10 @@ def top_hospitals(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def first_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
     """First rate per (provider, name, city, state), all four present."""
-    order = order if order is not None else extract_order()
     present = rows.where(F.col("response_rate").isNotNull())
     for c in HOSPITAL_KEY:
         present = present.where(F.col(c).isNotNull())
-    return present.groupBy(*HOSPITAL_KEY).agg(
-        first_non_null(F.col("response_rate"), order).alias("response_rate")
-    )
+    return first_value(present, HOSPITAL_KEY, "response_rate", order)
 
 
 def hospital_response_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
@@ -211,12 +207,8 @@ def response_rate_histogram(
 
 def provider_first_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
     """First rate per non-null provider id (keyed by provider alone)."""
-    order = order if order is not None else extract_order()
-    return (
-        rows.where(F.col("response_rate").isNotNull() & F.col("provider_id").isNotNull())
-        .groupBy("provider_id")
-        .agg(first_non_null(F.col("response_rate"), order).alias("response_rate"))
-    )
+    present = rows.where(F.col("response_rate").isNotNull() & F.col("provider_id").isNotNull())
+    return first_value(present, ["provider_id"], "response_rate", order)
 
 
 def median_response_rate(rows: DataFrame, order: Column | None = None) -> DataFrame:

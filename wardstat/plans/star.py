@@ -18,7 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.operators.firsts import earliest, first_row, order_struct
+from wardstat.operators.firsts import (
+    earliest_by,
+    first_non_null,
+    first_non_null_by,
+    first_row,
+    order_struct,
+)
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
 from wardstat.operators.numbering import number_rows
 from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract
@@ -48,6 +54,17 @@ def extract_order() -> Column:
     return order_struct(EXTRACT_ORDER)
 
 
+def first_value(rows: DataFrame, keys: list[str], value: str, order: Column | None = None) -> DataFrame:
+    """Per key, the first non-null ``value``: in extract order unless ``order`` is given.
+
+    Extract order uses the two-level hash aggregation of ``first_non_null_by``;
+    any other order is a single ``min_by`` over the given ordering column.
+    """
+    if order is None:
+        return first_non_null_by(rows, keys, value, EXTRACT_ORDER, value)
+    return rows.groupBy(*keys).agg(first_non_null(F.col(value), order).alias(value))
+
+
 def star_order() -> Column:
     return order_struct(STAR_ROW_ORDER, nulls_last=True)
 
@@ -71,7 +88,7 @@ def number_by_first_row(firsts: DataFrame, name: str) -> DataFrame:
 
 def dim_county(clean: DataFrame) -> DataFrame:
     """Distinct (county, state, city, ZIP) with a county name, numbered by first row."""
-    firsts = earliest(clean.where(F.col("county_name").isNotNull()), COUNTY_KEY, extract_order(), "_first")
+    firsts = earliest_by(clean.where(F.col("county_name").isNotNull()), COUNTY_KEY, EXTRACT_ORDER, "_first")
     numbered = number_by_first_row(firsts, "county_id")
     return numbered.select(
         "county_id", "county_name", "state", "city", F.col("zip_code").alias("zipcode")
@@ -80,7 +97,7 @@ def dim_county(clean: DataFrame) -> DataFrame:
 
 def dim_survey(clean: DataFrame) -> DataFrame:
     """Distinct (question, answer, star footnote), nulls kept, numbered by first row."""
-    firsts = earliest(clean, SURVEY_KEY, extract_order(), "_first")
+    firsts = earliest_by(clean, SURVEY_KEY, EXTRACT_ORDER, "_first")
     numbered = number_by_first_row(firsts, "survey_id")
     return numbered.select(
         "survey_id",
