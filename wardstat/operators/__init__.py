@@ -5,6 +5,7 @@ from wardstat.operators.firsts import (
     first_non_null,
     first_non_null_by,
     first_row,
+    first_row_by,
     order_struct,
 )
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
@@ -20,6 +21,7 @@ __all__ = [
     "first_non_null",
     "first_non_null_by",
     "first_row",
+    "first_row_by",
     "hierarchy_rollup",
     "histogram",
     "number_rows",

@@ -83,3 +83,32 @@ def first_non_null_by(
     fields = [F.col(c) for c in prefix] + [F.col("_last").alias(last)]
     order = F.when(F.col("_v").isNotNull(), F.struct(*fields))
     return level1.groupBy(*keys).agg(F.min_by(F.col("_v"), order).alias(name))
+
+
+def first_row_by(
+    df: DataFrame,
+    keys: Sequence[str],
+    payload: Sequence[str],
+    order_cols: Sequence[str],
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
+    """``first_row`` for an order made of columns, without sorting the input.
+
+    Each key's first position comes from ``earliest_by`` (hash aggregation);
+    the rows at those positions are then picked by a join on the keys and the
+    order columns. The key-sized side is broadcast when its row count allows,
+    so the input is not shuffled; otherwise the join shuffles on keys *and*
+    positions, which spreads a hot key over many tasks. Copies of a record
+    (same position) are identical, so any one of them is kept.
+    """
+    from wardstat.operators.joins import BROADCAST_ROWS, sized_side
+
+    firsts = earliest_by(df, keys, order_cols, "_first").select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *[F.col(f"_first.{c}").alias(f"_o{i}") for i, c in enumerate(order_cols)],
+    )
+    side = sized_side(firsts, max_broadcast_rows or BROADCAST_ROWS)
+    cond = [df[k].eqNullSafe(side[f"_k{i}"]) for i, k in enumerate(keys)]
+    cond += [df[c] == side[f"_o{i}"] for i, c in enumerate(order_cols)]
+    picked = df.join(side, cond, "inner").select(*keys, *payload)
+    return picked.dropDuplicates(list(keys))

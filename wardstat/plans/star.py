@@ -22,7 +22,7 @@ from wardstat.operators.firsts import (
     earliest_by,
     first_non_null,
     first_non_null_by,
-    first_row,
+    first_row_by,
     order_struct,
 )
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
@@ -158,11 +158,11 @@ def survey_lookup(df: DataFrame, survey: DataFrame) -> DataFrame:
 
 def dim_hospital(clean: DataFrame, county: DataFrame) -> DataFrame:
     """First row of each provider (null id is one provider), with its county key."""
-    firsts = first_row(
+    firsts = first_row_by(
         clean,
         ["provider_id"],
         ["hospital_name", "city", "location", "county_name", "state", "zip_code"],
-        extract_order(),
+        EXTRACT_ORDER,
     )
     keyed = county_lookup(firsts, county)
     return keyed.select(
@@ -172,8 +172,8 @@ def dim_hospital(clean: DataFrame, county: DataFrame) -> DataFrame:
 
 def dim_measure(clean: DataFrame) -> DataFrame:
     """One row per measure with the parsed dates of its first row."""
-    firsts = first_row(
-        clean, ["measure_id"], ["measure_start_date", "measure_end_date"], extract_order()
+    firsts = first_row_by(
+        clean, ["measure_id"], ["measure_start_date", "measure_end_date"], EXTRACT_ORDER
     )
     return firsts.select("measure_id", "measure_start_date", "measure_end_date")
 
