@@ -48,11 +48,18 @@ def measure_ranking(rows: DataFrame) -> DataFrame:
 
 
 def _selected(rows: DataFrame, measures: Sequence[str] | None, top: int = 10) -> DataFrame:
-    """Selected measures with their ranking position (default: the top ``top``)."""
+    """Selected measures with their ranking position (default: the top ``top``).
+
+    The result has at most ``top`` rows (or one per listed measure), a bound
+    fixed by the parameters, so joins broadcast it instead of shuffling the
+    rate tuples.
+    """
     ranking = measure_ranking(rows)
     if measures is None:
-        return ranking.where(F.col("position") <= top).select("measure_id", "position")
-    return ranking.where(F.col("measure_id").isin(list(measures))).select("measure_id", "position")
+        picked = ranking.where(F.col("position") <= top)
+    else:
+        picked = ranking.where(F.col("measure_id").isin(list(measures)))
+    return F.broadcast(picked.select("measure_id", "position"))
 
 
 def response_rate_points(rows: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
