@@ -22,9 +22,11 @@ def sized_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool
 
     With ``materialize`` the side is first checkpointed, so it is computed
     once for both the count and the join; a side that is already a stored
-    table is counted directly.
+    table is counted directly. A session without a checkpoint folder counts
+    the side as it stands (it is then computed twice, still correctly).
     """
-    stored = df.checkpoint(eager=True) if materialize else df
+    can_store = materialize and df.sparkSession.sparkContext.getCheckpointDir() is not None
+    stored = df.checkpoint(eager=True) if can_store else df
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
