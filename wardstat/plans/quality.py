@@ -59,7 +59,14 @@ def extract_profile(raw: DataFrame) -> DataFrame:
 
 
 def unparsed_values(raw: DataFrame) -> DataFrame:
-    """One row per cell of a parsed column that holds text but gives no value."""
+    """One row per cell of a parsed column that holds text but gives no value.
+
+    Rows without any such cell are dropped before the seven cells are
+    unpivoted, so only the few rows that need it are multiplied.
+    """
+    any_bad = F.lit(False)
+    for name in PARSED_COLUMNS:
+        any_bad = any_bad | _unparsed(name)
     cells = F.explode(
         F.array(
             *[
@@ -72,7 +79,7 @@ def unparsed_values(raw: DataFrame) -> DataFrame:
             ]
         )
     ).alias("cell")
-    exploded = raw.select("source_file", "record_no", cells)
+    exploded = raw.where(any_bad).select("source_file", "record_no", cells)
     return exploded.where(F.col("cell.bad")).select(
         "source_file", "record_no", F.col("cell.column_name"), F.col("cell.raw_value")
     )
