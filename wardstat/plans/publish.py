@@ -98,10 +98,20 @@ def publish_reports(
     return spark.createDataFrame(published, "report_name string, row_count bigint, path string")
 
 
+def load_report_rows(spark: SparkSession, folder: str, source: str = "extract") -> DataFrame:
+    """Report rows from the folder's extract, or from its loaded warehouse star.
+
+    Both give the same flat layout; the star path has no extract-order
+    columns, carries the star's rounding, and drops rows the star lost.
+    """
+    if source not in SOURCES:
+        raise ValueError(f"source must be one of {SOURCES}")
+    if source == "extract":
+        return report_rows(read_extract_folder(spark, folder))
+    return star_report_rows(read_loaded_star(spark, folder))
+
+
 def publish_reports_job(spark: SparkSession, folder: str, source: str = "extract") -> DataFrame:
     """Publish every report from the folder's extract (or its loaded star)."""
-    if source == "extract":
-        rows = report_rows(read_extract_folder(spark, folder))
-    else:
-        rows = star_report_rows(read_loaded_star(spark, folder))
+    rows = load_report_rows(spark, folder, source)
     return publish_reports(spark, rows, new_run_dir(spark, "publish_reports"), source)

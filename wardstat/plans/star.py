@@ -279,7 +279,12 @@ class StarValidationError(RuntimeError):
         super().__init__(f"star tables not loaded, {len(violations)} failed checks: {named}")
 
 
-def _create_tables(spark: SparkSession, database: str, location: str) -> None:
+def create_star_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the namespace and the five typed star tables if they are absent.
+
+    Tables are Parquet at ``location``/<table>; ``NOT NULL`` is declared here
+    and enforced before loading by the conform check.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for table, schema in STAR_SCHEMAS.items():
         cols = ", ".join(
@@ -329,7 +334,7 @@ def star_refresh(
     if failed:
         raise StarValidationError(failed)
 
-    _create_tables(spark, database, location)
+    create_star_tables(spark, database, location)
     for table in STAR_TABLES:
         cols = [f.name for f in STAR_SCHEMAS[table].fields]
         staged[table].select(*cols).write.insertInto(f"{database}.{table}", overwrite=True)
