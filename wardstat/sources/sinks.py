@@ -24,6 +24,26 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, object store), and the path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty if it does not exist)."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{shared_dir(spark)}/wardstat/{job}/{uuid.uuid4().hex}"
