@@ -65,3 +65,27 @@ def test_conform_check_has_twenty_rows(spark):
     bad = {(r.table_name, r.column_name, r.check_name): r.violations for r in rows if r.violations}
     assert bad[("dim_hospital_details", "hospital_id", "not_null")] == 1
     assert got.where(F.col("violations") < 0).count() == 0
+
+
+def test_loaded_tables_flatten_to_the_rebuilt_rows(spark):
+    from wardstat.sources.warehouse import read_star_tables
+
+    db = f"refresh_{uuid.uuid4().hex[:8]}"
+    location = f"{shared_dir(spark)}/tests/{db}"
+    raw = read_extract_folder(spark, data_dir("sf0.001"))
+    star.star_refresh(spark, raw, db, location, new_run_dir(spark, "test_refresh"))
+    loaded = star.star_report_rows(read_star_tables(spark, db))
+    rebuilt = star.star_report_rows(star.build_star(clean_extract(raw)))
+    assert canon(loaded.collect()) == canon(rebuilt.collect())
+
+
+def test_landing_reports_counts_and_partitions(spark):
+    from wardstat.plans.cleaning import land_extract
+    from wardstat.sources.sinks import child_names
+
+    raw = read_extract_folder(spark, data_dir("odd"))
+    path = new_run_dir(spark, "test_landing")
+    report = land_extract(raw, path, partition_by=["state"])
+    assert report.rows_read == report.rows_written == raw.count()
+    assert any(name.startswith("state=") for name in child_names(spark, path))
+    assert spark.read.parquet(path).count() == report.rows_written

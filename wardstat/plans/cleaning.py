@@ -72,12 +72,19 @@ class LandingReport:
     path: str
 
 
-def land_extract(raw: DataFrame, out_path: str) -> LandingReport:
-    """Write the typed flat table as Parquet; counts come from the write itself."""
+def land_extract(raw: DataFrame, out_path: str, partition_by: list[str] | None = None) -> LandingReport:
+    """Write the typed flat table as Parquet; counts come from the write itself.
+
+    ``partition_by`` (for example ``["measure_start_date"]``) lays the table
+    out in folders so later scans can prune whole reporting periods.
+    """
     read_obs, written_obs = Observation(), Observation()
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     typed = clean_extract(counted).observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    typed.write.mode("overwrite").parquet(out_path)
+    writer = typed.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(out_path)
     return LandingReport(int(read_obs.get["rows"]), int(written_obs.get["rows"]), out_path)
 
 

@@ -7,11 +7,12 @@ from wardstat.sources.extract import (
     read_extract_folder,
     table_path,
 )
-from wardstat.sources.sinks import new_run_dir, shared_dir, write_jdbc, write_parquet
+from wardstat.sources.sinks import child_names, new_run_dir, shared_dir, write_jdbc, write_parquet
 from wardstat.sources.warehouse import read_loaded_star, read_star_jdbc, read_star_tables
 
 __all__ = [
     "as_raw_extract",
+    "child_names",
     "new_run_dir",
     "read_extract",
     "read_extract_csv",

@@ -30,12 +30,6 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    fs, hadoop_path = _file_system(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty if it does not exist)."""
     fs, hadoop_path = _file_system(spark, path)
