@@ -45,7 +45,7 @@ def local_session(
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    has_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not has_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
