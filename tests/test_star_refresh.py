@@ -89,3 +89,16 @@ def test_landing_reports_counts_and_partitions(spark):
     assert report.rows_read == report.rows_written == raw.count()
     assert any(name.startswith("state=") for name in child_names(spark, path))
     assert spark.read.parquet(path).count() == report.rows_written
+
+
+def test_dimensions_over_the_broadcast_bound_give_the_same_fact(spark):
+    from wardstat.operators.joins import sized_side
+
+    clean = clean_extract(read_extract_folder(spark, data_dir("odd")))
+    shuffled = star.fact_survey_response(
+        clean,
+        sized_side(star.dim_county(clean), max_rows=0),
+        sized_side(star.dim_survey(clean), max_rows=0),
+    )
+    default = star.build_star(clean)["fact_survey_response"]
+    assert canon(shuffled.collect()) == canon(default.collect())
