@@ -35,3 +35,16 @@ def test_unknown_source_is_refused(spark):
     rows = report_rows(read_extract_folder(spark, data_dir("sf0.001")))
     with pytest.raises(ValueError):
         publish_reports(spark, rows, new_run_dir(spark, "test_publish"), "elsewhere")
+
+
+def test_report_rows_come_from_the_chosen_source(spark):
+    from wardstat.plans.publish import load_report_rows
+
+    folder = data_dir("odd")
+    extract = load_report_rows(spark, folder, "extract")
+    star_rows = load_report_rows(spark, folder, "star")
+    assert extract.count() == report_rows(read_extract_folder(spark, folder)).count()
+    assert star_rows.count() == star_report_rows(read_loaded_star(spark, folder)).count()
+    assert "source_file" in extract.columns and "source_file" not in star_rows.columns
+    with pytest.raises(ValueError):
+        load_report_rows(spark, folder, "elsewhere")
