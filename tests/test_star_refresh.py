@@ -102,3 +102,15 @@ def test_dimensions_over_the_broadcast_bound_give_the_same_fact(spark):
     )
     default = star.build_star(clean)["fact_survey_response"]
     assert canon(shuffled.collect()) == canon(default.collect())
+
+
+def test_creating_tables_twice_keeps_their_types(spark):
+    from wardstat.schema import STAR_SCHEMAS
+
+    db = f"create_{uuid.uuid4().hex[:8]}"
+    location = f"{shared_dir(spark)}/tests/{db}"
+    star.create_star_tables(spark, db, location)
+    star.create_star_tables(spark, db, location)
+    for table, schema in STAR_SCHEMAS.items():
+        got = [(f.name, f.dataType) for f in spark.table(f"{db}.{table}").schema.fields]
+        assert got == [(f.name, f.dataType) for f in schema.fields]
