@@ -9,9 +9,9 @@ parts can be merged.
 Documents with the same shingle set are one class from the start. Bands of
 registers propose pairs of classes, the likelihood of all registers discards
 hopeless pairs, and the others are compared on their full sets. To avoid all
-pairs of a large group, each round first links documents to the most promising
-of a few centres; only pairs that are still in different components afterwards
-are compared one by one.
+pairs of a large group, each document is first compared with the most promising
+of a few centres, which joins most of the group. The documents left outside its
+largest part are then indexed in blocks, and the group's sets stream past them.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ BASE = 1.02
 LAST = 2_000
 # Draws of a set of this many shingles centre on the middle of the scale.
 RATE = 1e-9
-# Rounds of links to band centres before the remaining pairs are compared one by one.
-CENTRE_ROUNDS = 2
+# Documents that one task indexes when it compares them with the rest of their group.
+BLOCK = 256
 # A pair is discarded if its registers are exp(12) times likelier at another, smaller similarity.
 LEAST_LOG_RATIO = -12.0
 
@@ -131,6 +131,43 @@ def _confirm(words: int, similarity: float):
     return run
 
 
+def _links_to_blocks(words: int, similarity: float):
+    """Compare indexed documents with those that follow them under the same group and block.
+
+    Rows are sorted by group, block and role (0: to be indexed, 1: to be
+    compared). One link is emitted for each indexed document and component.
+    """
+    percent = round(100 * similarity)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, values, owner, block, linked = None, None, None, [], set()
+        for rows, data, offsets in slices(batches, text=5):
+            columns = [rows.column(i).to_pylist() for i in range(5)]
+            found = []
+            for group, part, role, doc, component, own in zip(*columns, shingles(data, offsets, words), strict=True):
+                if key != (group, part):
+                    key, values, block, linked = (group, part), None, [], set()
+                if role == 0:
+                    block.append((doc, component, own))
+                    continue
+                if values is None:
+                    values = np.concatenate([b[2] for b in block] or [np.zeros(0, np.uint64)])
+                    order = np.argsort(values, kind="stable")
+                    owner = np.repeat(np.arange(len(block)), [len(b[2]) for b in block])[order]
+                    values, sizes = values[order], np.array([len(b[2]) for b in block])
+                low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+                count = high - low
+                hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                common = np.bincount(owner[hits], minlength=len(block))
+                for k in np.flatnonzero(100 * common >= percent * (sizes + len(own) - common)).tolist():
+                    if block[k][1] != component and (k, component) not in linked:
+                        linked.add((k, component))
+                        found.append((doc, block[k][0]))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -181,41 +218,52 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
             .mapInArrow(_confirm(words, similarity), "a long, b long")
         )
 
-    links, labelled = None, members.withColumn("component", F.col("doc_id"))
-    for turn in range(CENTRE_ROUNDS + 1):
-        open_bands = (
-            labelled.groupBy("band").agg(
-                F.min("component").alias("least"), F.max("component").alias("most"),
-                F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.col("band"), F.lit(turn))).alias("centre"),
-            ).where("least < most")
-        )
-        if turn < CENTRE_ROUNDS:
-            pairs = (
-                labelled.join(open_bands, "band").where("component != centre.component")
-                .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
-                .distinct()
-            )
-            scored = stored(promising(pairs), "scored_pairs")
-            best = scored.select(F.col("a").alias("node"), "a", "b", "equal").unionByName(
-                scored.select(F.col("b").alias("node"), "a", "b", "equal")
-            ).groupBy("node").agg(F.max(F.struct("equal", "a", "b")).alias("best"))
-            found = confirmed(best.select("best.a", "best.b").distinct())
-        else:
-            still = labelled.join(open_bands.select("band"), "band", "left_semi")
-            other = still.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-            pairs = (
-                still.join(other, "band").where("component < component_b")
-                .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-            )
-            found = confirmed(promising(pairs))
-        found = stored(found, "links")
-        links = found if links is None else links.unionByName(found)
-        joined = stored(components(links), "components")
-        labelled = stored(
-            members.join(joined, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "band", "members", F.coalesce("component", "doc_id").alias("component")),
-            "labelled_members",
-        ) if turn < CENTRE_ROUNDS else None
+    # Every document and its most promising band centre.
+    centres = members.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"))
+    pairs = (
+        members.join(centres, "band").where("doc_id != centre")
+        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    )
+    scored = stored(promising(pairs), "scored_pairs")
+    best = (
+        scored.select(F.col("a").alias("node"), "a", "b", "equal")
+        .unionByName(scored.select(F.col("b").alias("node"), "a", "b", "equal"))
+        .groupBy("node").agg(F.max(F.struct("equal", "a", "b")).alias("best"))
+    )
+    links = stored(confirmed(best.select("best.a", "best.b").distinct()), "centre_links")
+
+    # Bands that still hold several components form groups, in which nothing is left out.
+    labelled = members.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
+    )
+    labelled = stored(labelled, "labelled_members")
+    open_bands = (
+        labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("b"))
+        .where("low < high").select("band", "b")
+    )
+    still = stored(labelled.join(open_bands, "band").select("doc_id", "component", "b").distinct(), "open_members")
+    groups = components(still.select(F.col("doc_id").alias("a"), "b")).toDF("node", "group")
+    still = stored(
+        still.select("doc_id", "component").distinct().join(groups, F.col("doc_id") == F.col("node"))
+        .select("group", "component", "doc_id"),
+        "open_groups",
+    )
+    parts = still.groupBy("group", "component").agg(F.count("*").alias("n"))
+    mains = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("blocks"),
+    )
+    placed = still.join(mains, "group").join(candidate_texts, "doc_id")
+    indexed = placed.where("component != main").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    compared = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["group", "block", "role", "doc_id", "component", "text"]
+    more = (
+        indexed.withColumn("role", F.lit(0)).select(columns)
+        .unionByName(compared.withColumn("role", F.lit(1)).select(columns))
+        .repartition("group", "block").sortWithinPartitions("group", "block", "role")
+        .mapInArrow(_links_to_blocks(words, similarity), "a long, b long")
+    )
+    joined = stored(components(links.unionByName(more)), "components")
 
     of_class = classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
         "mark", "n_shingles", "copies", F.coalesce("component", "class_id").alias("component_id")
