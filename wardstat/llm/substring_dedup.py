@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.repeat_filter import may_repeat, repeated_cells
 from wardstat.llm.tables import read_documents, stored
-from wardstat.llm.text_bytes import SpanHashes, mix, slices
+from wardstat.llm.text_bytes import mix, rolling_hashes, slices
 
 LENGTH = 100
 GRAM = 36
@@ -40,7 +40,10 @@ WIDTH = LENGTH + REACH
 FILTER_BITS = 28
 # Text bytes whose anchors meet in one group of runs, and anchors in a run.
 PART_BYTES = 16 << 20
-RUN = 200_000
+RUN = 100_000
+
+# Text bytes whose hashes a task holds at a time.
+SLICE_BYTES = 1 << 20
 
 RUN_SCHEMA = "part int, common binary, rest binary, doc binary, position binary, after binary, before binary"
 
@@ -60,8 +63,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     count = len(data) - GRAM + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    starts = np.arange(count)
-    hashes = SpanHashes(data)(starts, starts + GRAM)
+    hashes = rolling_hashes(data, GRAM)
     padded = np.concatenate([hashes, np.full(max(0, REACH + 1 - count), np.uint64(0xFFFFFFFFFFFFFFFF))])
     least = _sliding(padded, REACH + 1, np.minimum)
     edge = np.zeros(REACH, np.uint64)
@@ -74,7 +76,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _gram_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for _, data, offsets in slices(batches):
+    for _, data, offsets in slices(batches, most_bytes=SLICE_BYTES):
         yield anchors(data, offsets)[1]
 
 
@@ -122,7 +124,7 @@ def _runs(table: Broadcast, parts: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for rows, data, offsets in slices(batches):
+        for rows, data, offsets in slices(batches, most_bytes=SLICE_BYTES):
             at, hashes, text = anchors(data, offsets)
             again = may_repeat(table.value, hashes, FILTER_BITS)
             at, hashes, text = at[again], hashes[again], text[again]
@@ -278,7 +280,7 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans out of each text."""
-    for batch in batches:
+    for batch in (b.slice(start, 1_000) for b in batches for start in range(0, len(b), 1_000)):
         out = []
         for text, starts, ends in zip(batch.column(1).cast(pa.binary()).to_pylist(), *(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
             text, kept, last, runs = text or b"", [], 0, 0

@@ -75,13 +75,21 @@ class SpanHashes:
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(16, int(len(data) + 1).bit_length())
-        up, self._down = _powers(size)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self._sums[1:])
+        up, self.down = _powers(size)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         lengths = (ends - starts).astype(np.uint64)
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + lengths)
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + lengths)
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all spans of ``width`` bytes, in order of their start."""
+    spans = SpanHashes(data)
+    found = spans.sums[width:] - spans.sums[: len(spans.sums) - width]
+    found *= spans.down[: len(found)]
+    return mix(found)
 
 
 def words(
