@@ -23,7 +23,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 # Copies of a source that a mix may hold at most.
 MOST_EPOCHS = 3
 # Ranges that the keys of a source are dealt into.
-KEY_RANGES = 1 << 16
+KEY_RANGES = 1 << 12
 
 
 def quality_weight(text: Column) -> Column:

@@ -81,7 +81,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     only with those of the same length. Every row is indexed.
     """
     rows = stored(
-        vectors.where(usable(F.col("embedding"))).select(
+        vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
             F.size("embedding").alias("length"), F.coalesce(queries, F.lit(False)).alias("is_query"),
         ),

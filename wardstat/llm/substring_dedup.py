@@ -42,6 +42,8 @@ FILTER_BITS = 28
 PART_BYTES = 16 << 20
 RUN = 100_000
 
+# Stands for a missing doc_id; such texts count as the earliest and stay whole.
+NO_ID = -(1 << 63)
 # Text bytes whose hashes a task holds at a time.
 SLICE_BYTES = 1 << 20
 
@@ -129,7 +131,7 @@ def _runs(table: Broadcast, parts: int):
             again = may_repeat(table.value, hashes, FILTER_BITS)
             at, hashes, text = at[again], hashes[again], text[again]
             if len(at):
-                ids = rows.column(0).to_numpy()[text]
+                ids = rows.column(0).fill_null(NO_ID).to_numpy()[text]
                 records, after, before = contexts(data, offsets, at, text)
                 held.append((records, (mix(hashes) % np.uint64(parts)).astype(np.int64), ids, at - offsets[text], after, before))
                 size += len(at)
