@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from wardstat.plans.cleaning import clean_extract
 from wardstat.schema import CSV_HEADERS, RAW_EXTRACT_SCHEMA
 from wardstat.sources.extract import read_extract_csv
@@ -75,3 +77,21 @@ def test_split_files_number_records_in_file_order(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == [(i + 1, str(i)) for i in range(3000)]
+
+
+def test_files_are_read_by_column_name(spark):
+    # Made-up deliveries whose columns are in opposite order; one lacks a footnote and has a column of its own.
+    folder = tempfile.mkdtemp(prefix="wardstat-csv-")
+    first = list(CSV_HEADERS)
+    second = [h for h in first[::-1] if h != "Answer Percent Footnote"] + ["Hospital Type"]
+    for name, headers in (("a.csv", first), ("b.csv", second)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(_csv_line(headers) + "\r\n" + _csv_line([f"{h} of {name}" for h in headers]) + "\r\n")
+    rows = {r.source_file: r for r in read_extract_csv(spark, folder).collect()}
+    for name, row in rows.items():
+        assert (row.provider_id, row.location, row.record_no) == (f"Provider ID of {name}", f"Location of {name}", 1)
+    assert rows["b.csv"].answer_percent_footnote is None and len(rows) == 2
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("City,State\nx,y\n")
+    with pytest.raises(ValueError, match="Provider ID"):
+        read_extract_csv(spark, folder)

@@ -219,13 +219,12 @@ def build_star(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 # Pre-rounding limits of the fact's decimal columns: (fact column, clean column,
-# limit, whether the limit applies to the absolute value). Rates, scores and
-# shares are checked in both directions; star ratings (1 to 5) only upwards.
+# limit). They hold for the absolute value: neither sign can be stored beyond.
 RANGE_LIMITS = [
-    ("survey_response_rate_percent", "response_rate", 9999.995, True),
-    ("linear_mean_value", "linear_mean_value", 9999.995, True),
-    ("answer_percent", "answer_percent", 9999.995, True),
-    ("patient_survey_star_rating", "star_rating", 99.95, False),
+    ("survey_response_rate_percent", "response_rate", 9999.995),
+    ("linear_mean_value", "linear_mean_value", 9999.995),
+    ("answer_percent", "answer_percent", 9999.995),
+    ("patient_survey_star_rating", "star_rating", 99.95),
 ]
 
 
@@ -246,8 +245,8 @@ def conform_check(tables: dict[str, DataFrame], clean: DataFrame) -> DataFrame:
         if checks:
             parts.append(_count_checks(tables[table], table, checks))
     range_checks = [
-        (fact_col, "out_of_range", (F.abs(F.col(src)) if both else F.col(src)) >= F.lit(limit))
-        for fact_col, src, limit, both in RANGE_LIMITS
+        (fact_col, "out_of_range", F.abs(F.col(src)) >= F.lit(limit))
+        for fact_col, src, limit in RANGE_LIMITS
     ]
     parts.append(_count_checks(clean, "fact_survey_response", range_checks))
     out = parts[0]
@@ -308,8 +307,11 @@ def star_refresh(
     """
     landed_path = f"{work_dir}/landed"
     clean_extract(raw).write.mode("overwrite").parquet(landed_path)
-    clean = spark.read.parquet(landed_path)
+    return load_star(spark, spark.read.parquet(landed_path), database, location, work_dir)
 
+
+def load_star(spark: SparkSession, clean: DataFrame, database: str, location: str, work_dir: str) -> DataFrame:
+    """Build, stage, validate and replace the five tables from stored clean rows (see ``star_refresh``)."""
     staged: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
 
@@ -607,9 +609,9 @@ CONFORM_CHECK_SQL = _BUILT + "\nUNION ALL\n".join(
     ]
     + [
         _sql_check(
-            "fact_survey_response", "landed", f, "out_of_range", f"{'abs(' + src + ')' if both else src} >= {limit}"
+            "fact_survey_response", "landed", f, "out_of_range", f"abs({src}) >= {limit}"
         )
-        for f, src, limit, both in RANGE_LIMITS
+        for f, src, limit in RANGE_LIMITS
     ]
 )
 
