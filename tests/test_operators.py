@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardstat.operators import first_non_null, first_row, hierarchy_rollup, histogram, number_rows, top_k
+from wardstat.operators import first_non_null, first_row, hierarchy_rollup, histogram, number_in_order, number_rows, top_k
 
 
 def test_number_rows_matches_a_global_sort(spark):
@@ -24,6 +24,17 @@ def test_number_rows_matches_a_global_sort(spark):
         assert [(r.b, r.c, r.k) for r in got] == want
 
 
+def test_number_in_order_spreads_rows_that_share_their_first_column(spark):
+    data = [("same", i * 7919 % 4001) for i in range(4000)]
+    df = spark.createDataFrame(data, "a string, b int").repartition(5)
+    numbered = number_in_order(df, [F.col("a").desc(), F.col("b").asc()])
+    assert [(r.position, r.b) for r in numbered.orderBy("position").collect()] == [
+        (i + 1, b) for i, b in enumerate(sorted(b for _, b in data))
+    ]
+    window = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(window) > 3 and max(r["count"] for r in window) < 2000
+
+
 def test_first_non_null_and_first_row_differ_on_nulls(spark):
     df = spark.createDataFrame([("k", None, 1), ("k", 7, 2), ("k", 9, 3), (None, 5, 4)], "key string, v int, o int")
     order = F.struct("o")

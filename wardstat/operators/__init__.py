@@ -9,7 +9,7 @@ from wardstat.operators.firsts import (
     order_struct,
 )
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
-from wardstat.operators.numbering import number_rows, number_small
+from wardstat.operators.numbering import number_in_order, number_rows, number_small
 from wardstat.operators.ranking import first_by, top_k
 from wardstat.operators.stats import hierarchy_rollup, histogram
 
@@ -24,6 +24,7 @@ __all__ = [
     "first_row_by",
     "hierarchy_rollup",
     "histogram",
+    "number_in_order",
     "number_rows",
     "number_small",
     "order_struct",

@@ -1,12 +1,14 @@
 """Global row numbering without funnelling every row through one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves the whole input into a
-single partition. ``number_rows`` splits the order into a leading bucket
-(for example the file a key first appeared in, or a response-rate value),
-counts rows per bucket, turns the small table of counts into running offsets,
-and numbers rows within each bucket in parallel. Position = offset + number
-within bucket, which equals the global position because buckets are disjoint
-ranges of the full order.
+single partition. The functions here cut the order into disjoint ranges, count
+the rows of each, turn the small table of counts into running offsets, and
+number the rows of all ranges in parallel. Position = offset + number within
+the range.
+
+``number_in_order`` samples the rows to find ranges of similar size.
+``number_rows`` takes the ranges from leading columns of the order, for input
+that has natural ones, such as the splits of a file.
 """
 
 from __future__ import annotations
@@ -17,6 +19,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, which should leave no ties.
+
+    Rows are dealt into ranges of the full order, so a value that many rows
+    share is split by the columns after it. The ranges are checkpointed, which
+    needs a checkpoint folder: dealt again, a row might fall into another one.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    )
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        rows.withColumn("_inside", inside).join(F.broadcast(offsets), "_range")
+        .select(*df.columns, (F.col("_offset") + F.col("_inside")).cast("long").alias(name))
+    )
+
+
 def number_rows(
     df: DataFrame,
     bucket_cols: Sequence[str],

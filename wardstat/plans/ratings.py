@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.numeric import round_half_even
 from wardstat.operators.firsts import first_row
-from wardstat.operators.numbering import number_rows, number_small
+from wardstat.operators.numbering import number_in_order, number_small
 from wardstat.operators.ranking import first_by, top_k
 from wardstat.operators.stats import hierarchy_rollup
 from wardstat.plans.cleaning import report_rows, with_report_rows
@@ -99,24 +99,23 @@ def rating_tree(
     )
 
 
-def multi_hospital_cities(rows: DataFrame) -> DataFrame:
-    """Cities with more than one distinct (provider, name), most hospitals first.
+def _counted_cities(rows: DataFrame) -> DataFrame:
+    """Cities with more than one distinct (provider, name): state, city, hospital_count.
 
     Distinct tuples are found in one partial-aggregated step and counted per
-    city in a second; positions come from count buckets, not a global sort.
+    city in a second.
     """
     named = rows.where(
         F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("hospital_name").isNotNull()
     )
     tuples = named.select("state", "city", "provider_id", "hospital_name").distinct()
     counted = tuples.groupBy("state", "city").agg(F.count(F.lit(1)).alias("hospital_count"))
-    kept = counted.where(F.col("hospital_count") > 1)
-    ranked = number_rows(
-        kept,
-        ["hospital_count"],
-        [F.col("hospital_count").desc()],
-        [F.col("state").asc(), F.col("city").asc()],
-    )
+    return counted.where(F.col("hospital_count") > 1)
+
+
+def multi_hospital_cities(rows: DataFrame) -> DataFrame:
+    """Cities with more than one distinct (provider, name), numbered from most hospitals down."""
+    ranked = number_in_order(_counted_cities(rows), _city_order())
     return ranked.select("position", "state", "city", "hospital_count")
 
 
@@ -125,7 +124,7 @@ def _city_order() -> list[Column]:
 
 
 def _cities(rows: DataFrame, state: str | None) -> DataFrame:
-    cities = multi_hospital_cities(rows)
+    cities = _counted_cities(rows)
     if state is not None:
         cities = cities.where(F.col("state") == F.lit(state))
     return cities
@@ -133,7 +132,7 @@ def _cities(rows: DataFrame, state: str | None) -> DataFrame:
 
 def top_multi_hospital_cities(rows: DataFrame, state: str | None = None, n: int = 20) -> DataFrame:
     """The first n multi-hospital cities, for one state or all."""
-    shown = top_k(_cities(rows, state).drop("position"), _city_order(), n, "position")
+    shown = top_k(_cities(rows, state), _city_order(), n, "position")
     return shown.select("position", "state", "city", "hospital_count")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.numeric import round_half_even
-from wardstat.operators.numbering import number_rows, number_small
+from wardstat.operators.numbering import number_in_order, number_small
 from wardstat.operators.ranking import top_k
 from wardstat.operators.stats import histogram
 from wardstat.plans.cleaning import report_rows, with_report_rows
@@ -153,15 +153,10 @@ def first_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
 def hospital_response_rates(rows: DataFrame, order: Column | None = None) -> DataFrame:
     """Every hospital's first rate, positioned from highest to lowest.
 
-    Positions are assigned without a global single-partition sort: rows are
-    bucketed by rate, and each bucket is numbered in parallel from its offset.
+    Positions are assigned without a global single-partition sort: ranges of
+    the order are numbered in parallel, each from its offset.
     """
-    ranked = number_rows(
-        first_rates(rows, order),
-        ["response_rate"],
-        [F.col("response_rate").desc()],
-        [F.col(c).asc() for c in HOSPITAL_KEY],
-    )
+    ranked = number_in_order(first_rates(rows, order), _browse_order("rate_desc"))
     return ranked.select("position", *HOSPITAL_KEY, "response_rate")
 
 

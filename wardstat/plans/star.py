@@ -26,7 +26,7 @@ from wardstat.operators.firsts import (
     order_struct,
 )
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
-from wardstat.operators.numbering import number_rows
+from wardstat.operators.numbering import number_in_order
 from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract
 from wardstat.schema import (
     EXTRACT_ORDER,
@@ -71,19 +71,7 @@ def star_order() -> Column:
 
 def number_by_first_row(firsts: DataFrame, name: str) -> DataFrame:
     """Number combinations 1..n by the extract position of their first row."""
-    flat = firsts.select(
-        "*",
-        F.col("_first.received_at").alias("_at"),
-        F.col("_first.source_file").alias("_file"),
-        F.col("_first.record_no").alias("_rec"),
-    ).drop("_first")
-    return number_rows(
-        flat,
-        ["_at", "_file"],
-        [F.col("_at").asc(), F.col("_file").asc()],
-        [F.col("_rec").asc()],
-        name=name,
-    ).drop("_at", "_file", "_rec")
+    return number_in_order(firsts, [F.col(f"_first.{c}") for c in EXTRACT_ORDER], name).drop("_first")
 
 
 def dim_county(clean: DataFrame) -> DataFrame:
