@@ -325,10 +325,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
     table = repeated_cells(texts, _gram_hashes, FILTER_BITS)
-    runs = texts.mapInArrow(_runs(table, 8 + size // PART_BYTES), RUN_SCHEMA)
+    parts = 8 + size // PART_BYTES
+    runs = texts.mapInArrow(_runs(table, parts), RUN_SCHEMA)
     # Spans that are known already have no part to meet in, so any partition may take them.
     spread = F.when(F.col("part") < 0, F.xxhash64("doc")).otherwise(F.col("part"))
-    spans = runs.repartition(spread).sortWithinPartitions("part").mapInArrow(_merge, "of long, start long, end long")
+    # Partitions grow in number with the text, so that a task's share does not.
+    partitions = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    merged = runs.repartition(partitions, spread).sortWithinPartitions("part")
+    spans = merged.mapInArrow(_merge, "of long, start long, end long")
     by_text = (
         spans.groupBy("of").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .select("of", "spans.start", "spans.end")
