@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.repeat_filter import may_repeat, repeated_cells
-from wardstat.llm.tables import join_groups, read_documents, stored
+from wardstat.llm.tables import TEXT_ID, join_groups, read_documents, stored, with_text_ids
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,9 +41,10 @@ def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
-    ``docs`` needs a unique, non-null ``doc_id`` and ``text``; other columns are
-    not read. Null and empty texts are equal to each other. An empty table
-    gives an empty result.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are not read. Null and
+    empty texts are equal to each other. An empty table gives an empty result.
+    Rows that repeat both id and text are kept or dropped together, and a row
+    without id is kept only if no equal text has one.
     """
     digests = stored(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -69,15 +70,20 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns unchanged."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    The row with the largest ``doc_id`` stays. Ids may be missing or repeated.
+    """
+    rows = with_text_ids(docs)
+    groups = duplicate_groups(rows.select(F.col(TEXT_ID).alias("doc_id"), "text"))
+    dropped = groups.where("not kept").select(F.col("doc_id").alias(TEXT_ID))
+    return rows.join(dropped, TEXT_ID, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

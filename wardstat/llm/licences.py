@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import join_groups, stored
+from wardstat.llm.tables import TEXT_ID, join_groups, stored, with_text_ids
 
 # Usual short statements of common licences, by SPDX identifier.
 TEMPLATES = {
@@ -68,25 +68,25 @@ def line_licences(lines: DataFrame) -> DataFrame:
 def file_licences(files: DataFrame) -> DataFrame:
     """The licence of each file: doc_id, path, licence, score, found_in.
 
-    ``files`` has a unique ``doc_id``, a ``path`` with parts separated by "/", and
+    ``files`` has a ``doc_id``, which may be missing or repeated, a ``path`` with parts separated by "/", and
     the whole ``text``. ``found_in`` is the file's own path, or the directory whose
     licence file it follows; both, and ``licence``, are null if there is none.
     Several licences in one file count by best score, then by name.
     """
-    named = files.select(
-        F.col("doc_id").cast("long"), "path", F.regexp_replace("path", "/?[^/]*$", "").alias("folder"),
+    named = with_text_ids(files.select("doc_id", "path", F.col("text").cast("string"))).select(
+        TEXT_ID, F.col("doc_id").cast("long"), "path", F.regexp_replace("path", "/?[^/]*$", "").alias("folder"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(LICENCE_WORD)).alias("lines"),
     )
     named = stored(named, "licence_lines")
-    lines = stored(named.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")), "distinct_lines")
+    lines = stored(named.select(TEXT_ID, F.explode(F.array_distinct("lines")).alias("line")), "distinct_lines")
     counts = lines.groupBy("line").agg(F.count("*").alias("files"))
     matched = stored(line_licences(counts.select("line")).join(counts, "line"), "line_licences")
     own = stored(
         join_groups(lines, matched, "line", "files", lines.count())
-        .groupBy("doc_id").agg(F.max(F.struct("score", "licence")).alias("own")),
+        .groupBy(TEXT_ID).agg(F.max(F.struct("score", "licence")).alias("own")),
         "own_licences",
     )
-    known = stored(named.drop("lines").join(own, "doc_id", "left"), "known_licences")
+    known = stored(named.drop("lines").join(own, TEXT_ID, "left"), "known_licences")
 
     is_licence_file = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
     licensed = known.where(is_licence_file & F.col("own").isNotNull()).groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("theirs"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_documents, stored
+from wardstat.llm.tables import TEXT_ID, read_documents, stored, with_text_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights of sources in name order, repeating.
@@ -106,9 +106,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, seed: int
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each once per copy taken; columns unchanged."""
-    chosen = mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return docs.join(chosen, "doc_id").select(*docs.columns)
+    """The documents of the mix, each once per copy taken; columns unchanged.
+
+    Ids may be missing or repeated: every row counts as a document of its own.
+    """
+    rows = with_text_ids(docs)
+    mixed = mix(rows.select(F.col(TEXT_ID).alias("doc_id"), "source", "text")).where("copies > 0")
+    taken = mixed.select(F.col("doc_id").alias(TEXT_ID), F.explode(F.sequence(F.lit(1), F.col("copies")))).select(TEXT_ID)
+    return rows.join(taken, TEXT_ID).select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

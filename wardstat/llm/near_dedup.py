@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.components import components
-from wardstat.llm.tables import join_groups, read_documents, stored
+from wardstat.llm.tables import TEXT_ID, join_groups, read_documents, stored, with_text_ids
 from wardstat.llm.text_bytes import mix, shingles, slices
 
 REGISTERS = 128
@@ -176,8 +176,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     ``similarity``, in whole percent, are linked. ``component_id`` is the
     smallest ``doc_id`` that links lead to, and that document is ``kept``.
     Shorter texts have their whole word sequence as only shingle; texts without
-    words link to nothing. ``docs`` needs a unique, non-null ``doc_id`` and
-    ``text``; other columns are not read.
+    words link to nothing. ``docs`` needs ``doc_id`` and ``text``; other columns
+    are not read. Rows that repeat a ``doc_id`` are one document with the links of
+    all its texts. A row without id takes the component of equal texts, or none.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = stored(
@@ -272,14 +273,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     empty = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (
         grouped.select("doc_id", "n_shingles", "component_id").unionByName(empty)
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, columns unchanged."""
-    dropped = near_duplicate_groups(docs, words, similarity).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group, columns unchanged.
+
+    The row with the smallest ``doc_id`` stays. Ids may be missing or repeated.
+    """
+    rows = with_text_ids(docs)
+    groups = near_duplicate_groups(rows.select(F.col(TEXT_ID).alias("doc_id"), "text"), words, similarity)
+    dropped = groups.where("not kept").select(F.col("doc_id").alias(TEXT_ID))
+    return rows.join(dropped, TEXT_ID, "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

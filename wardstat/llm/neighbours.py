@@ -68,17 +68,23 @@ def usable(vector: Column) -> Column:
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = table.column("vector").combine_chunks()
-    return table.column("vec_id").to_numpy(), vectors.flatten().to_numpy().reshape(len(table), -1)
+    """Ids and vectors, one row for each id: of vectors that repeat an id, the smallest."""
+    vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    ids, first = np.unique(table.column("vec_id").to_numpy(), return_index=True)
+    if len(ids) < len(table):
+        order = np.lexsort(vectors.T[::-1])
+        first = order[np.unique(table.column("vec_id").to_numpy()[order], return_index=True)[1]]
+    return ids, vectors[first]
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other rows found for each row that ``queries`` selects.
 
-    ``vectors`` needs a unique ``vec_id`` and ``embedding`` (array of numbers).
+    ``vectors`` needs ``vec_id`` and ``embedding`` (array of numbers).
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance.
     Unusable vectors (see ``usable``) take no part, and vectors are compared
-    only with those of the same length. Every row is indexed.
+    only with those of the same length. Every row is indexed; a repeated
+    ``vec_id`` counts once.
     """
     rows = stored(
         vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(

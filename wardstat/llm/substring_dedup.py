@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.repeat_filter import may_repeat, repeated_cells
-from wardstat.llm.tables import read_documents, stored
+from wardstat.llm.tables import TEXT_ID, read_documents, stored, with_text_ids
 from wardstat.llm.text_bytes import mix, rolling_hashes, slices
 
 LENGTH = 100
@@ -321,8 +321,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     overlapping strings count, and matches never cross documents. Returns
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and
     kept_bytes, which may no longer be valid UTF-8. Null texts count as empty.
+    Rows without ``doc_id`` come first; rows that repeat one follow in text order.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = with_text_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    texts = rows.select(F.col(TEXT_ID).alias("doc_id"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
     table = repeated_cells(texts, _gram_hashes, FILTER_BITS)
     parts = 8 + size // PART_BYTES
@@ -338,7 +340,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .select("of", "spans.start", "spans.end")
         .mapInArrow(_joined_spans, "of long, starts array<long>, ends array<long>")
     )
-    joined = texts.join(stored(by_text, "repeated_spans"), F.col("doc_id") == F.col("of"), "left")
+    joined = rows.join(stored(by_text, "repeated_spans"), F.col(TEXT_ID) == F.col("of"), "left")
     return joined.select("doc_id", "text", "starts", "ends").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary"
     )

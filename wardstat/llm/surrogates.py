@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import join_groups, read_documents, stored
+from wardstat.llm.tables import TEXT_ID, join_groups, read_documents, stored, with_text_ids
 
-EMAIL = r"(?<![\w.+-])[\w.+-]++@\w[\w-]*+(?:\.\w[\w-]*+)+"
+EMAIL = r"(?<![\p{L}\w.+-])[\p{L}\w.+-]++@[\p{L}\w][\p{L}\w-]*+(?:\.[\p{L}\w][\p{L}\w-]*+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -142,22 +142,22 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """One row per document: doc_id, text with surrogates, n_replaced.
 
     Null texts stay null. ``key`` decides the surrogates; keep it secret, as
-    whoever knows it can test guesses. ``docs`` needs a unique ``doc_id``.
+    whoever knows it can test guesses. Ids may be missing or repeated.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = with_text_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     found = stored(
-        texts.select("doc_id", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("found")).where(F.size("found") > 0),
+        texts.select(TEXT_ID, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("found")).where(F.size("found") > 0),
         "entities",
     )
-    mentions = stored(found.select("doc_id", F.explode(F.array_distinct("found")).alias("value")), "mentions")
+    mentions = stored(found.select(TEXT_ID, F.explode(F.array_distinct("found")).alias("value")), "mentions")
     entities = mentions.groupBy("value").agg(F.count("*").alias("mentions")).withColumn("kind", kind_of(F.col("value")))
     drawn = surrogates(entities, key).select("value", "surrogate", "mentions")
     named = join_groups(mentions, drawn, "value", "mentions", mentions.count())
-    maps = named.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
-    changes = found.join(maps, "doc_id").select("doc_id", F.transform("found", lambda v: F.col("names")[v]).alias("new"))
+    maps = named.groupBy(TEXT_ID).agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    changes = found.join(maps, TEXT_ID).select(TEXT_ID, F.transform("found", lambda v: F.col("names")[v]).alias("new"))
     between = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return texts.join(changes, "doc_id", "left").select(
+    return texts.join(changes, TEXT_ID, "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),
         F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"),
     ).withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))

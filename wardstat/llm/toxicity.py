@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_documents, stored
+from wardstat.llm.tables import read_documents
 from wardstat.llm.text_bytes import MARKS, SpanHashes, lower_ascii, slices, words
 
 # Bounds of the samples that the classifier is fitted on.
@@ -164,10 +164,23 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> Data
     )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that a model learnt from ``labels`` calls toxic; columns unchanged."""
-    toxic = stored(score(docs, train(docs, labels)).where("predicted = 1").select("doc_id"), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without those that a model learnt from ``labels`` calls toxic; columns unchanged.
+
+    Each row is judged by its own text as it passes, so ids may be missing or
+    repeated. If the labels tell no word from another, all documents stay.
+    """
+    learnt = train(docs, labels)
+    if not len(learnt.features):
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(learnt)
+    text = docs.columns.index("text")
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches, text=text):
+            yield rows.filter(pa.array(model.value.scores(data, offsets) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
