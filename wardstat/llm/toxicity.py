@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.tables import read_documents
+from wardstat.llm.tables import read_documents, stored
 from wardstat.llm.text_bytes import MARKS, SpanHashes, lower_ascii, slices, words
 
 # Bounds of the samples that the classifier is fitted on.
@@ -59,8 +59,33 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         data = lower_ascii(data)
         starts, ends, first = words(data, offsets, MARKS)
         hashes = SpanHashes(data)(starts, ends)
-        found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.binary())], ["toxic", "words"])
+        found = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "words"])
+
+
+def _known_words(features: np.ndarray):
+    """Replace each text's word hashes by the positions of those among ``features``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(1).flatten().to_numpy().view(np.uint64)
+            ends = np.cumsum(batch.column(1).value_lengths().to_numpy())[:-1]
+            found = [np.flatnonzero(np.isin(features, w)) for w in np.split(hashes, ends)] if len(batch) else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "known"])
+
+    return run
+
+
+def _telling_words(sample: DataFrame, n: int, m: int) -> np.ndarray:
+    """Hashes of the words that occur clearly more or less often in the ``n`` toxic texts than in the ``m`` others."""
+    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_others")
+    )
+    share, base = F.col("in_toxic") / n, (F.col("in_others") + 1) / (m + 2)
+    common = F.greatest(share, base) >= COMMON_WORD
+    clear = F.abs(share - base) / F.sqrt(base * (1 - base) * (1 / n + 1 / m)) > 6
+    words = counts.where(common & clear & (F.col("in_toxic") + F.col("in_others") >= 3)).select("word").toPandas()
+    return np.sort(words.word.to_numpy(np.int64).view(np.uint64))
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
@@ -74,8 +99,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Column | None = None, pr
     ``training`` selects the rows that may be learnt from (default: all). The
     class ``prior``, the share of toxic texts, defaults to their share among
     labelled rows. At most ``TOXIC_SAMPLE`` confirmed toxic texts and
-    ``TEXT_SAMPLE`` others are used. Without any confirmed toxic text, all
-    scores are the prior (0.01 if there are no labels).
+    ``TEXT_SAMPLE`` others are used, copies once. Without any confirmed toxic
+    text, all scores are the prior (0.01 if there are no labels). Words are counted
+    on the executors; only the telling ones reach the driver.
     """
     training = F.lit(True) if training is None else training
     marked = labels.where(training & F.col("toxic").isNotNull()).select("doc_id", "toxic")
@@ -88,44 +114,33 @@ def train(docs: DataFrame, labels: DataFrame, training: Column | None = None, pr
         _sample(marked.where("toxic = 1"), TOXIC_SAMPLE).withColumn("toxic", F.lit(True))
         .unionByName(_sample(texts, TEXT_SAMPLE).withColumn("toxic", F.lit(False)))
     )
-    rows = (
-        texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-        .mapInArrow(_distinct_words, "toxic boolean, words binary").toPandas()
+    sample = stored(
+        texts.join(F.broadcast(chosen), "doc_id").select("toxic", F.col("text").cast("string"))
+        .mapInArrow(_distinct_words, "toxic boolean, words array<long>").distinct(),
+        "toxicity_sample",
     )
-    toxic = [np.frombuffer(w, np.uint64) for w in rows.words[rows.toxic]]
-    others = [np.frombuffer(w, np.uint64) for w in rows.words[~rows.toxic]]
-    return fit(toxic, others, prior)
+    sizes = sample.agg(F.count_if("toxic").alias("n"), F.count_if(~F.col("toxic")).alias("m")).first()
+    features = _telling_words(sample, sizes.n, sizes.m) if sizes.n and sizes.m else np.zeros(0, np.uint64)
+    if not len(features):
+        return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
+    rows = sample.mapInArrow(_known_words(features), "toxic boolean, known array<long>").toPandas()
+    return fit(features, list(rows.known[rows.toxic]), list(rows.known[~rows.toxic]), prior)
 
 
-def fit(toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps: int = 200) -> ToxicityModel:
-    """Minimise the non-negative risk over texts given as distinct word hashes.
+def fit(
+    features: np.ndarray, toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps: int = 200
+) -> ToxicityModel:
+    """Minimise the non-negative risk over texts given as positions in ``features``.
 
-    Copies of a text count once. The loss is the sigmoid, whose bounds keep a
-    few surely toxic texts from outweighing all others.
+    The loss is the sigmoid, whose bounds keep a few surely toxic texts from
+    outweighing all others.
     """
-    toxic, others = ([np.frombuffer(w, np.uint64) for w in {w.tobytes() for w in side}] for side in (toxic, others))
-    constant = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    if not toxic or not others:
-        return constant
-    sizes = np.array([len(w) for w in toxic + others])
-    vocabulary, index = np.unique(np.concatenate(toxic + others), return_inverse=True)
-    text = np.repeat(np.arange(len(sizes)), sizes)
     n, m = len(toxic), len(others)
-    in_toxic = np.bincount(index[text < n], minlength=len(vocabulary))
-    in_others = np.bincount(index[text >= n], minlength=len(vocabulary))
-    share, base = in_toxic / n, (in_others + 1) / (m + 2)
-    common = np.maximum(share, base) >= COMMON_WORD
-    clear = np.abs(share - base) / np.sqrt(base * (1 - base) * (1 / n + 1 / m)) > 6
-    keep = np.flatnonzero(clear & common & (in_toxic + in_others >= 3))
-    if not len(keep):
-        return constant
-    number = np.full(len(vocabulary), -1)
-    number[keep] = np.arange(len(keep))
-    used = number[index] >= 0
-    text, index = text[used], number[index[used]]
-
-    weights, bias = np.zeros(len(keep)), 0.0
-    moments = np.zeros((2, len(keep) + 1))
+    sizes = np.array([len(w) for w in toxic + others])
+    text, index = np.repeat(np.arange(n + m), sizes), np.concatenate(toxic + others).astype(np.int64)
+
+    weights, bias = np.zeros(len(features)), 0.0
+    moments = np.zeros((2, len(features) + 1))
     for step in range(1, steps + 1):
         margin = bias + np.bincount(text, weights[index], len(sizes))
         p = 1 / (1 + np.exp(-margin))
@@ -135,12 +150,12 @@ def fit(toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps:
             slope = np.append(-2 * prior * steep[:n] / n, steep[n:] / m)
         else:
             slope = np.append(prior * steep[:n] / n, -steep[n:] / m)
-        gradient = np.append(np.bincount(index, slope[text], len(keep)) + 1e-4 * weights, slope.sum())
+        gradient = np.append(np.bincount(index, slope[text], len(features)) + 1e-4 * weights, slope.sum())
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return ToxicityModel(vocabulary[keep], weights, float(bias))
+    return ToxicityModel(features, weights, float(bias))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
