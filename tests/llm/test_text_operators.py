@@ -122,6 +122,25 @@ def test_toxic_words_are_learnt(spark):
     assert {r.doc_id for r in score(docs, model).where("predicted = 1").collect()} == set(range(0, 800, 8))
 
 
+def test_toxic_stems_are_learnt_in_each_language(spark):
+    # Made-up languages; in the last two, the toxic words are forms of one stem that are rare one by one.
+    rng = random.Random(3)
+    forms = [a + b for a in "bcdfghklmnprst" for b in ("a", "en", "io", "ur", "yst")]
+    toxic = {"one": lambda: "dreadful", "two": lambda: "schrumm" + rng.choice(forms), "three": lambda: "ñoñéz" + rng.choice(forms)}
+    rows = []
+    for i in range(3000):
+        language, bad = rng.choices(list(toxic), (8, 1, 1))[0], rng.random() < 0.15
+        text = [f"{language}{rng.choice(forms)}" for _ in range(30)] + [toxic[language]() for _ in range(3 * bad)]
+        rows.append((i, " ".join(text), int(bad), language))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, language string")
+    held_out = F.col("doc_id") % 4 == 0
+    found = _by_id(score(docs.where(held_out), train(docs, docs, ~held_out)))
+    for language in toxic:
+        bad = [found[i].predicted for i, _, t, own in rows if i % 4 == 0 and t and own == language]
+        assert len(bad) >= 5 and sum(bad) >= 0.9 * len(bad), language
+    assert sum(found[i].predicted for i, _, t, _ in rows if i % 4 == 0 and not t) <= 5
+
+
 def test_language_model_beats_single_words(spark):
     rng = random.Random(2)
     languages = ["the of and in to is on at".split(), "der die und das ist ein zu mit".split()]

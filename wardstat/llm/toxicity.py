@@ -7,8 +7,10 @@ text toxic is the risk over all texts less the share that toxic ones
 contribute, given the class prior; where that difference would turn negative,
 which only overfitting can cause, it is taken as zero and the step is reversed.
 
-Features are words (A-Z lower-cased, split at ASCII marks) whose share of
-documents differs clearly between the two samples.
+Features are words (A-Z lower-cased, split at ASCII marks) and the stems they
+begin with, each by whether it occurs at all, repeatedly, or often in a text.
+Stems gather inflected forms that are rare one by one. A word or stem is used if
+the two samples differ in it beyond chance, however small its share of documents.
 """
 
 from __future__ import annotations
@@ -22,18 +24,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.tables import read_documents, stored
-from wardstat.llm.text_bytes import MARKS, SpanHashes, lower_ascii, slices, words
+from wardstat.llm.text_bytes import MARKS, SpanHashes, lower_ascii, mix, slices, words
 
 # Bounds of the samples that the classifier is fitted on.
 TOXIC_SAMPLE = 4_000
 TEXT_SAMPLE = 12_000
-# Share of texts, toxic or other, that a word must occur in to become a feature.
-COMMON_WORD = 0.02
+# Lengths of stems in characters.
+STEMS = (4, 6)
+# Occurrences in one text from which a term counts once more.
+TIMES = (1, 2, 4)
+# Log-likelihood ratio from which a difference between the samples is beyond chance,
+# even among millions of terms.
+EVIDENCE = 20
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """62-bit hashes of all words and stems in a byte buffer, and the number of the text that each is in."""
+    data = lower_ascii(data)
+    starts, ends, first = words(data, offsets, MARKS)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    spans = SpanHashes(data)
+    hashes, texts = [spans(starts, ends)], [text]
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    at = np.searchsorted(characters, starts)
+    for length in STEMS:
+        stop = characters[np.minimum(at + length, len(characters) - 1)]
+        long = (stop <= ends) & (at + length < len(characters))
+        hashes.append(mix(spans(starts[long], stop[long]) + np.uint64(length)))
+        texts.append(text[long])
+    return np.concatenate(hashes) >> np.uint64(2), np.concatenate(texts)
+
+
+def _levels(times: np.ndarray) -> np.ndarray:
+    """The last entry of ``TIMES`` that each number of occurrences reaches."""
+    return np.searchsorted(TIMES, times, "right") - 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word hashes in ascending order, their weights, and the constant term."""
+    """Term hashes in ascending order, a weight of each for every entry of ``TIMES``, and the constant term."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -41,51 +70,71 @@ class ToxicityModel:
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of being toxic for each text of a byte buffer."""
-        data = lower_ascii(data)
-        starts, ends, first = words(data, offsets, MARKS)
         total = np.full(len(offsets) - 1, self.bias)
-        if len(self.features) and len(starts):
-            hashes = SpanHashes(data)(starts, ends)
+        if len(self.features):
+            hashes, text = _terms(data, offsets)
             place = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
-            hit = np.flatnonzero(self.features[place] == hashes)
-            text = np.searchsorted(first, hit, "right") - 1
-            seen = np.unique(text * len(self.features) + place[hit])
-            np.add.at(total, seen // len(self.features), self.weights[seen % len(self.features)])
+            hit = self.features[place] == hashes
+            seen, times = np.unique(text[hit] * len(self.features) + place[hit], return_counts=True)
+            weights = self.weights.reshape(-1, len(TIMES)).cumsum(axis=1)
+            np.add.at(total, seen // len(self.features), weights[seen % len(self.features), _levels(times)])
         return 1 / (1 + np.exp(-total))
 
 
-def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct terms in ascending order; the two lowest bits hold the level of their number."""
     for rows, data, offsets in slices(batches, text=1):
-        data = lower_ascii(data)
-        starts, ends, first = words(data, offsets, MARKS)
-        hashes = SpanHashes(data)(starts, ends)
-        found = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "words"])
+        hashes, text = _terms(data, offsets)
+        order = np.argsort(text, kind="stable")
+        found = []
+        for own in np.split(hashes[order], np.searchsorted(text[order], np.arange(1, len(rows)))):
+            term, times = np.unique(own, return_counts=True)
+            found.append((term << np.uint64(2) | _levels(times).astype(np.uint64)).view(np.int64))
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "terms"])
 
 
-def _known_words(features: np.ndarray):
-    """Replace each text's word hashes by the positions of those among ``features``."""
+def _known_terms(features: np.ndarray):
+    """Replace each text's terms by the positions of their weights."""
+
+    def positions(terms: np.ndarray) -> np.ndarray:
+        terms = terms[np.isin(terms >> np.uint64(2), features)]
+        first = np.searchsorted(features, terms >> np.uint64(2)) * len(TIMES)
+        level = terms & np.uint64(3)
+        return np.concatenate([first[level >= k] + k for k in range(len(TIMES))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = batch.column(1).flatten().to_numpy().view(np.uint64)
+            terms = batch.column(1).flatten().to_numpy().view(np.uint64)
             ends = np.cumsum(batch.column(1).value_lengths().to_numpy())[:-1]
-            found = [np.flatnonzero(np.isin(features, w)) for w in np.split(hashes, ends)] if len(batch) else []
+            found = [positions(t) for t in np.split(terms, ends)] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["toxic", "known"])
 
     return run
 
 
-def _telling_words(sample: DataFrame, n: int, m: int) -> np.ndarray:
-    """Hashes of the words that occur clearly more or less often in the ``n`` toxic texts than in the ``m`` others."""
-    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_others")
+def _evidence(in_toxic: Column, in_others: Column, n: int, m: int) -> Column:
+    """Log-likelihood ratio of two shares, of ``n`` and of ``m`` texts, against one common share."""
+    share = (in_toxic + in_others) / (n + m)
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    return 2 * (
+        part(in_toxic, n * share) + part(n - in_toxic, n * (1 - share))
+        + part(in_others, m * share) + part(m - in_others, m * (1 - share))
+    )
+
+
+def _telling_terms(sample: DataFrame, n: int, m: int) -> np.ndarray:
+    """Hashes of the terms that occur clearly more or less often in the ``n`` toxic texts than in the ``m`` others."""
+    level = F.col("term").bitwiseAND(3)
+    counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy(F.shiftrightunsigned("term", 2).alias("hash")).agg(
+        *[F.count_if(F.col("toxic") & (level >= k)).alias(f"toxic_{k}") for k in range(len(TIMES))],
+        *[F.count_if(~F.col("toxic") & (level >= k)).alias(f"others_{k}") for k in range(len(TIMES))],
     )
-    share, base = F.col("in_toxic") / n, (F.col("in_others") + 1) / (m + 2)
-    common = F.greatest(share, base) >= COMMON_WORD
-    clear = F.abs(share - base) / F.sqrt(base * (1 - base) * (1 / n + 1 / m)) > 6
-    words = counts.where(common & clear & (F.col("in_toxic") + F.col("in_others") >= 3)).select("word").toPandas()
-    return np.sort(words.word.to_numpy(np.int64).view(np.uint64))
+    pairs = [(F.col(f"toxic_{k}"), F.col(f"others_{k}")) for k in range(len(TIMES))]
+    clear = F.greatest(*[F.when(a + b >= 3, _evidence(a, b, n, m)).otherwise(0.0) for a, b in pairs]) > EVIDENCE
+    return np.sort(counts.where(clear).select("hash").toPandas().hash.to_numpy(np.int64).view(np.uint64))
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
@@ -100,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Column | None = None, pr
     class ``prior``, the share of toxic texts, defaults to their share among
     labelled rows. At most ``TOXIC_SAMPLE`` confirmed toxic texts and
     ``TEXT_SAMPLE`` others are used, copies once. Without any confirmed toxic
-    text, all scores are the prior (0.01 if there are no labels). Words are counted
+    text, all scores are the prior (0.01 if there are no labels). Terms are counted
     on the executors; only the telling ones reach the driver.
     """
     training = F.lit(True) if training is None else training
@@ -116,21 +165,21 @@ def train(docs: DataFrame, labels: DataFrame, training: Column | None = None, pr
     )
     sample = stored(
         texts.join(F.broadcast(chosen), "doc_id").select("toxic", F.col("text").cast("string"))
-        .mapInArrow(_distinct_words, "toxic boolean, words array<long>").distinct(),
+        .mapInArrow(_distinct_terms, "toxic boolean, terms array<long>").distinct(),
         "toxicity_sample",
     )
     sizes = sample.agg(F.count_if("toxic").alias("n"), F.count_if(~F.col("toxic")).alias("m")).first()
-    features = _telling_words(sample, sizes.n, sizes.m) if sizes.n and sizes.m else np.zeros(0, np.uint64)
+    features = _telling_terms(sample, sizes.n, sizes.m) if sizes.n and sizes.m else np.zeros(0, np.uint64)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
-    rows = sample.mapInArrow(_known_words(features), "toxic boolean, known array<long>").toPandas()
+    rows = sample.mapInArrow(_known_terms(features), "toxic boolean, known array<long>").toPandas()
     return fit(features, list(rows.known[rows.toxic]), list(rows.known[~rows.toxic]), prior)
 
 
 def fit(
     features: np.ndarray, toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps: int = 200
 ) -> ToxicityModel:
-    """Minimise the non-negative risk over texts given as positions in ``features``.
+    """Minimise the non-negative risk over texts given as positions of weights, ``TIMES`` for each feature.
 
     The loss is the sigmoid, whose bounds keep a few surely toxic texts from
     outweighing all others.
@@ -139,8 +188,8 @@ def fit(
     sizes = np.array([len(w) for w in toxic + others])
     text, index = np.repeat(np.arange(n + m), sizes), np.concatenate(toxic + others).astype(np.int64)
 
-    weights, bias = np.zeros(len(features)), 0.0
-    moments = np.zeros((2, len(features) + 1))
+    weights, bias = np.zeros(len(features) * len(TIMES)), 0.0
+    moments = np.zeros((2, len(weights) + 1))
     for step in range(1, steps + 1):
         margin = bias + np.bincount(text, weights[index], len(sizes))
         p = 1 / (1 + np.exp(-margin))
@@ -150,7 +199,7 @@ def fit(
             slope = np.append(-2 * prior * steep[:n] / n, steep[n:] / m)
         else:
             slope = np.append(prior * steep[:n] / n, -steep[n:] / m)
-        gradient = np.append(np.bincount(index, slope[text], len(features)) + 1e-4 * weights, slope.sum())
+        gradient = np.append(np.bincount(index, slope[text], len(weights)) + 1e-4 * weights, slope.sum())
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         move = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -162,7 +211,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> Data
     """One row per document: doc_id, score (0 to 1), predicted (1 if the score reaches ``threshold``).
 
     Whole texts are scored; null and empty texts get the score of a text
-    without known words.
+    without known terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -183,7 +232,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Da
     """``docs`` without those that a model learnt from ``labels`` calls toxic; columns unchanged.
 
     Each row is judged by its own text as it passes, so ids may be missing or
-    repeated. If the labels tell no word from another, all documents stay.
+    repeated. If the labels tell no term from another, all documents stay.
     """
     learnt = train(docs, labels)
     if not len(learnt.features):
