@@ -1,8 +1,11 @@
 """Nearest neighbours and the licence scan on small made-up rows."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from wardstat.llm import licences
 from wardstat.llm.licences import file_licences
 from wardstat.llm.neighbours import nearest
 
@@ -35,3 +38,22 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         1: ("MIT", "p/LICENSE"), 2: ("MIT", "p"), 3: ("CC-BY-NC-4.0", "p/b/COPYING"), 4: ("CC-BY-NC-4.0", "p/b"),
         5: ("Apache-2.0", "p/b/z.txt"), 6: (None, None), 7: (None, None),
     }
+
+
+def test_licences_in_headers_tags_and_full_texts(spark):
+    # Made-up files; the full texts are the licences' own.
+    full = {t.stem: t.read_text() for t in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    gnu = "/*\n * This is free software; you can redistribute it under the terms of the GNU {}General Public\n * License as published by the Free Software Foundation; either version {} of the License, or later.\n */\nint x;"
+    texts = [
+        ("MIT", "# SPDX-License-Identifier: MIT\nimport os"), ("GPL-2.0-only OR MIT", "// SPDX-License-Identifier: GPL-2.0-only OR MIT"),
+        ("MIT", "x = 1\n\n" + full["MIT"]), ("MIT", "You may use this small tool, which we wrote in spring, under the MIT License, and tell others."),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License"),
+        ("GPL-2.0", "GNU General Public License, version 2"), ("GPL-2.0", gnu.format("", 2)), ("GPL-3.0", gnu.format("", 3)),
+        ("LGPL-2.1", gnu.format("Lesser ", 2.1)), ("AGPL-3.0", gnu.format("Affero ", 3)), ("BSD-3-Clause", "Under the 3-Clause BSD License"),
+        ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"), (None, "A licence is needed to drive. This is not like the MIT License."),
+    ]
+    rows = [(i, f"p{i}/a.c", text) for i, (_, text) in enumerate(texts)]
+    rows += [(100 + i, f"q{i}/LICENSE", "Copyright (c) 2020 Some One\n\n" + text) for i, text in enumerate(full.values())]
+    found = {r.doc_id: r.licence for r in file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
+    assert [found[100 + i] for i in range(len(full))] == list(full)

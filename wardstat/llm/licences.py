@@ -1,8 +1,13 @@
 """Find the licence of every file: from its own text, or from the nearest directory above it.
 
-Lines that speak of a licence are compared with templates by the cosine of their
-TF-IDF vectors. A licence found in a licence file holds for its directory and
-all below it, unless a nearer directory or the file itself says otherwise.
+A file's own licence is what its SPDX tag declares; else the full licence text
+that its licence passages resemble, by the cosine of their TF-IDF vectors; else a
+licence named in a statement such as "licensed under ...". Versions and variants
+are licences of their own. A licence found in a licence file holds for its
+directory and all below it, unless a nearer directory or the file itself says otherwise.
+
+Creative Commons licences (but CC0) and the Affero GPL are known by name and
+version only. A GNU licence named without its version is not identified.
 
 Everything runs as built-in DataFrame expressions.
 """
@@ -11,58 +16,113 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from importlib.resources import files as package_files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.tables import TEXT_ID, join_groups, stored, with_text_ids
 
-# Usual short statements of common licences, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms under the 3-Clause BSD License",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 International License, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, v. 2.0",
-}
-LICENCE_WORD = r"(?i)\b(?:licen[cs]ed?|redistribution|spdx)\b"
-LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)(?:\.\w+)?$"
+LICENCE_WORD = (
+    r"(?i)\b(?:licen[cs]e[ds]?|redistributions?|spdx|permission is hereby|neither the names?|creativecommons|cc[ -]by|cc0|[al]?gpl)"
+)
+LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)(?:[.-][\w.-]+)?$"
+TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
 TERM = "[a-z0-9.]*[a-z0-9]"
-SIMILARITY = 0.6
+# Least cosine with a full licence text; ordinary prose stays far below.
+SIMILARITY = 0.85
+# Score of a licence that is only named.
+NAMED = 0.8
+
+# What comes before the name of the licence that a file is under; a title has nothing before it.
+GRANT = r"(?:^|\b(?:under|terms of|conditions of|subject to|governed by|licen[cs]e) )(?:[\w.+]+ ){0,6}?"
+VERSION = r"(?:version |v ?)?([0-9](?:\.[0-9])?)\b"
+GNU = r"(?:gnu )?(?:{0} general public licen[cs]e|{1})"
+# Names in lower case without punctuation. The version, where there is one, is the first group that matches.
+NAMES = {
+    "Apache": rf"apache (?:software )?(?:licen[cs]e )?{VERSION}",
+    "MPL": rf"(?:mozilla public licen[cs]e|mpl) {VERSION}",
+    "EPL": rf"(?:eclipse public licen[cs]e|epl) {VERSION}",
+    "CC0": rf"(?:cc0|creative commons zero) (?:universal )?{VERSION}",
+    "MIT": r"mit(?: licen[cs]e\b| ?$)",
+    "ISC": r"isc licen[cs]e\b",
+    "BSD-2-Clause": r"(?:(?:2|two) clause bsd|(?:simplified|freebsd) bsd|bsd (?:2|two) clause)\b",
+    "BSD-3-Clause": r"(?:(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd (?:3|three) clause)\b",
+}
+for _family, _long, _short in (("GPL", "gnu", "gpl"), ("LGPL", "(?:lesser|library)", "lgpl"), ("AGPL", "affero", "agpl")):
+    _name = GNU.format(_long, _short)
+    NAMES[_family] = rf"(?:version ([0-9](?:\.[0-9])?) of the {_name}|{_name} ?(?:(?:[a-z]+ ){{0,10}}?(?:version |v ?))?([0-9](?:\.[0-9])?)\b)"
+for _rights, _words in {
+    "": "", "-NC": " (?:nc|non ?commercial)", "-SA": " (?:sa|share ?alike)", "-ND": " (?:nd|no ?deriv[a-z]*)",
+    "-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)", "-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv[a-z]*)",
+}.items():
+    NAMES[f"CC-BY{_rights}"] = rf"(?:(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)){_words} (?:international )?{VERSION}"
+# Conditions that stand for a licence by themselves, as in file headers.
+CONDITIONS = {
+    "MIT": "permission is hereby granted free of charge to any person obtaining a copy of this software .*subject to the following conditions",
+    "BSD-3-Clause": "redistributions in binary form must reproduce the above copyright notice.*neither the names?",
+    "BSD-2-Clause": "redistributions in binary form must reproduce the above copyright notice(?!.*neither the names?)",
+}
 
 
 def _template_terms() -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """Unit TF-IDF weights of the templates, each term's IDF, and that of unknown terms."""
-    terms = {name: re.findall(TERM, text.lower()) for name, text in TEMPLATES.items()}
+    """Unit TF-IDF weights of the full licence texts, each term's IDF, and that of unknown terms."""
+    texts = {t.name.removesuffix(".txt"): t.read_text("utf-8") for t in package_files("wardstat.llm").joinpath("licence_texts").iterdir()}
+    terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in texts.items()}
     known = {t for found in terms.values() for t in found}
     idf = {t: 1 + math.log((1 + len(terms)) / (1 + sum(t in found for found in terms.values()))) for t in known}
     rows = []
     for name, found in terms.items():
-        weights = {t: found.count(t) * idf[t] for t in found}
+        weights = {t: n * idf[t] for t, n in found.items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
         rows += [(name, t, w / norm) for t, w in weights.items()]
     return rows, idf, 1 + math.log(1 + len(terms))
 
 
-def line_licences(lines: DataFrame) -> DataFrame:
-    """The best template of each distinct ``line`` that reaches ``SIMILARITY``: line, licence, score."""
+def named_licence(passage: Column) -> Column:
+    """The licence that a passage puts its file under by name or by its conditions; null if there is none."""
+    plain = F.trim(F.regexp_replace(F.lower(passage), r"(?:[^a-z0-9.+]|\.(?![0-9])|(?<![0-9])\.)+", " "))
+
+    def named(plain: Column, family: str, pattern: str) -> Column:
+        groups = re.compile(pattern).groups
+        parts = [F.regexp_extract(plain, GRANT + r"\b" + pattern, k + 1) for k in range(groups)]
+        version = F.concat(*parts) if parts else F.lit("")
+        full = F.when(version.contains(".") | (version == ""), version).otherwise(F.concat(version, F.lit(".0")))
+        name = F.concat(F.lit(family + "-" * bool(groups)), full)
+        return F.when(plain.rlike(GRANT + r"\b" + pattern), name)
+
+    def best(plain: Column) -> Column:
+        found = [named(plain, *item) for item in NAMES.items()]
+        return F.array_max(F.array(*found, *[F.when(plain.rlike(p), F.lit(name)) for name, p in CONDITIONS.items()]))
+
+    # As the element of an array, the plain text is made once and not for every name.
+    return F.transform(F.array(plain), best)[0]
+
+
+def passage_licences(passages: DataFrame) -> DataFrame:
+    """The licence of each ``passage`` that has one, by its ``passage_id``: passage_id, licence, score."""
     rows, idf, unknown = _template_terms()
-    spark = lines.sparkSession
+    spark = passages.sparkSession
     templates = F.broadcast(spark.createDataFrame(rows, "licence string, term string, share double"))
     values = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
     terms = (
-        lines.select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("line", "term").agg(F.count("*").alias("n")).join(values, "term", "left")
+        passages.select("passage_id", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
+        .groupBy("passage_id", "term").agg(F.count("*").alias("n")).join(values, "term", "left")
         .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     )
-    norms = terms.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = terms.join(templates, "term").groupBy("line", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    scored = products.join(norms, "line").withColumn("score", F.col("product") / F.col("norm")).where(F.col("score") >= SIMILARITY)
-    best = scored.groupBy("line").agg(F.max(F.struct("score", "licence")).alias("best"))
-    return best.select("line", "best.licence", "best.score")
+    norms = terms.groupBy("passage_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    products = terms.join(templates, "term").groupBy("passage_id", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    alike = products.join(norms, "passage_id").select(
+        "passage_id", "licence", F.least(F.col("product") / F.col("norm"), F.lit(1.0)).alias("score")
+    ).where(F.col("score") >= SIMILARITY)
+    tag = F.regexp_extract("passage", TAG, 1)
+    stated = passages.select(
+        "passage_id", F.when(tag != "", tag).otherwise(named_licence(F.col("passage"))).alias("licence"),
+        F.when(tag != "", 1.0).otherwise(NAMED).alias("score"),
+    ).where("licence is not null")
+    best = alike.unionByName(stated).groupBy("passage_id").agg(F.max(F.struct("score", "licence")).alias("best"))
+    return best.select("passage_id", "best.licence", "best.score")
 
 
 def file_licences(files: DataFrame) -> DataFrame:
@@ -71,24 +131,27 @@ def file_licences(files: DataFrame) -> DataFrame:
     ``files`` has a ``doc_id``, which may be missing or repeated, a ``path`` with parts separated by "/", and
     the whole ``text``. ``found_in`` is the file's own path, or the directory whose
     licence file it follows; both, and ``licence``, are null if there is none.
-    Several licences in one file count by best score, then by name.
+    ``score`` is 1 for an SPDX tag, the cosine for a full text, and ``NAMED`` for a
+    name. Several licences in one file count by best score, then by name.
     """
+    is_licence_file = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
+    blocks = F.filter(F.split("text", r"\r?\n[ \t]*\r?\n"), lambda block: block.rlike(LICENCE_WORD))
+    passage = F.when(is_licence_file, F.col("text")).otherwise(F.array_join(blocks, "\n"))
     named = with_text_ids(files.select("doc_id", "path", F.col("text").cast("string"))).select(
         TEXT_ID, F.col("doc_id").cast("long"), "path", F.regexp_replace("path", "/?[^/]*$", "").alias("folder"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(LICENCE_WORD)).alias("lines"),
+        F.when(F.col("text").rlike(LICENCE_WORD), passage).alias("passage"),
     )
-    named = stored(named, "licence_lines")
-    lines = stored(named.select(TEXT_ID, F.explode(F.array_distinct("lines")).alias("line")), "distinct_lines")
-    counts = lines.groupBy("line").agg(F.count("*").alias("files"))
-    matched = stored(line_licences(counts.select("line")).join(counts, "line"), "line_licences")
+    named = stored(named, "licence_passages")
+    passages = stored(named.where("passage != ''").select(TEXT_ID, "passage", F.sha2("passage", 256).alias("passage_id")), "file_passages")
+    counts = stored(passages.groupBy("passage_id").agg(F.count("*").alias("files"), F.max("passage").alias("passage")), "distinct_passages")
+    matched = stored(passage_licences(counts).join(counts.drop("passage"), "passage_id"), "matched_passages")
     own = stored(
-        join_groups(lines, matched, "line", "files", lines.count())
+        join_groups(passages.drop("passage"), matched, "passage_id", "files", passages.count())
         .groupBy(TEXT_ID).agg(F.max(F.struct("score", "licence")).alias("own")),
         "own_licences",
     )
-    known = stored(named.drop("lines").join(own, TEXT_ID, "left"), "known_licences")
+    known = stored(named.drop("passage").join(own, TEXT_ID, "left"), "known_licences")
 
-    is_licence_file = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
     licensed = known.where(is_licence_file & F.col("own").isNotNull()).groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("theirs"))
     folders = known.groupBy("folder").agg(F.count("*").alias("files")).where("folder is not null")
     parts = F.split("folder", "/")
