@@ -166,11 +166,13 @@ def dim_measure(clean: DataFrame) -> DataFrame:
     return firsts.select("measure_id", "measure_start_date", "measure_end_date")
 
 
-def fact_survey_response(clean: DataFrame, county: DataFrame, survey: DataFrame) -> DataFrame:
+def fact_survey_response(
+    clean: DataFrame, county: DataFrame, survey: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
     """Every cleaned row with county and survey keys and values typed for the warehouse.
 
     Values too large for their declared type become null here; the conform
-    check counts them before any load.
+    check counts them before any load. ``extra`` columns are kept as they are.
     """
     keyed = survey_lookup(county_lookup(clean, county), survey)
     return keyed.select(
@@ -185,6 +187,7 @@ def fact_survey_response(clean: DataFrame, county: DataFrame, survey: DataFrame)
         F.col("linear_mean_value").try_cast("decimal(6,2)").alias("linear_mean_value"),
         F.col("answer_percent").try_cast("decimal(6,2)").alias("answer_percent"),
         F.col("star_rating").try_cast("decimal(3,1)").alias("patient_survey_star_rating"),
+        *extra,
     )
 
 
