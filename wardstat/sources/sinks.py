@@ -63,3 +63,30 @@ def write_jdbc(
         .jdbc(url, table, properties=properties)
     )
     return int(obs.get["rows"])
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all.
+
+    Raises ``FileExistsError`` if ``path`` is taken, so that two writers cannot
+    both publish under one name.
+    """
+    fs, target = _file_system(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    _, draft = _file_system(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, source = _file_system(spark, path)
+    stream = fs.open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
