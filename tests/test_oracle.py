@@ -7,7 +7,7 @@ and repeated keys).
 import pytest
 
 from tests.oracle import assert_same, data_dir, duck
-from wardstat.plans import care, cleaning, overview, quality, ratings, response_rates, star
+from wardstat.plans import care, cleaning, corrections, overview, quality, ratings, response_rates, star, trends
 
 CASES = {
     "land_extract": (cleaning.land_extract_job, cleaning.LANDED_ROWS_SQL),
@@ -79,6 +79,9 @@ CASES = {
     "nurse_correlations": (care.nurse_correlations_job, care.NURSE_CORRELATIONS_SQL),
     "nurse_rating_pairs": (care.nurse_rating_pairs_job, care.NURSE_RATING_PAIRS_SQL),
     "resent_records": (quality.resent_records_job, quality.RESENT_RECORDS_SQL),
+    "apply_corrections": (corrections.apply_corrections_job, corrections.APPLY_CORRECTIONS_SQL),
+    "hospital_benchmarks": (trends.hospital_benchmarks_job, trends.HOSPITAL_BENCHMARKS_SQL),
+    "care_quality_trends": (trends.care_quality_trends_job, trends.CARE_QUALITY_TRENDS_SQL),
     "response_rate_trend": (response_rates.response_rate_trend_job, response_rates.RESPONSE_RATE_TREND_SQL),
 }
 

@@ -1,8 +1,8 @@
 """Care-dimension reports: labels, averages, the hospital matrix and correlations.
 
-Correlations are computed in long form: predictor and outcome means are
-joined on the provider, and one grouped aggregate yields every
-(dimension, outcome) coefficient at once. The wide matrix of the dashboard is
+Correlations take one row per provider with all of its scores; one grouped
+aggregate of sums and products yields every (dimension, outcome) coefficient in
+a single pass. The wide matrix of the dashboard is
 never materialised, so nothing depends on which dimensions the data holds.
 """
 
@@ -37,15 +37,10 @@ def labelled_scores(rows: DataFrame) -> DataFrame:
 
 
 def care_dimension_scores(rows: DataFrame) -> DataFrame:
+    """Each score row with its care dimension; rows from a star carry no record columns."""
+    record = [c for c in ("source_file", "record_no") if c in rows.columns]
     return labelled_scores(rows).select(
-        "source_file",
-        "record_no",
-        "provider_id",
-        "hospital_name",
-        "measure_id",
-        "question",
-        "linear_mean_value",
-        "care_dimension",
+        *record, "provider_id", "hospital_name", "measure_id", "question", "linear_mean_value", "care_dimension"
     )
 
 
@@ -86,16 +81,23 @@ def hospital_dimension_matrix_wide(matrix: DataFrame, dimensions: Sequence[str]
     )
 
 
+def _provider_scores(matrix: DataFrame) -> DataFrame:
+    """One row per provider with its few scores in a map, so that pairs of dimensions need no join."""
+    return matrix.groupBy("provider_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("care_dimension", "avg_score"))).alias("scores")
+    )
+
+
 def dimension_correlations(
     matrix: DataFrame, outcomes: Sequence[str] = OUTCOMES, min_pairs: int = 5
 ) -> DataFrame:
     """Pearson r (2 places) of every other dimension against each outcome, across providers."""
-    outcome_col = F.col("care_dimension").isin(list(outcomes))
-    ys = matrix.where(outcome_col).select(
-        "provider_id", F.col("care_dimension").alias("outcome"), F.col("avg_score").alias("y")
+    names = list(outcomes)
+    pairs = (
+        _provider_scores(matrix)
+        .select("scores", F.explode(F.map_filter("scores", lambda d, _: ~d.isin(names))).alias("care_dimension", "x"))
+        .select("care_dimension", "x", F.explode(F.map_filter("scores", lambda d, _: d.isin(names))).alias("outcome", "y"))
     )
-    xs = matrix.where(~outcome_col).select("provider_id", "care_dimension", F.col("avg_score").alias("x"))
-    pairs = xs.join(ys, "provider_id")
     stats = pairs.groupBy("care_dimension", "outcome").agg(
         F.regr_count(F.col("y"), F.col("x")).alias("_pairs"),
         pearson(F.col("y"), F.col("x")).alias("_r"),
@@ -113,38 +115,44 @@ def correlation_matrix(correlations: DataFrame) -> DataFrame:
     )
 
 
-def _nurse_dimension(matrix: DataFrame, needle: str):
-    return matrix.where(F.col("care_dimension").contains(needle)).select(F.min("care_dimension")).scalar()
+def _nurse_scores(matrix: DataFrame, needle: str) -> DataFrame:
+    """Per provider and nurse dimension: its score beside the two outcome scores (null if absent)."""
+    return _provider_scores(matrix).select(
+        "provider_id",
+        F.explode(F.map_filter("scores", lambda d, _: d.contains(needle))).alias("dimension", "nurse_score"),
+        F.try_element_at("scores", F.lit(OVERALL)).alias("overall_score"),
+        F.try_element_at("scores", F.lit(RECOMMEND)).alias("recommend_score"),
+    )
 
 
 def nurse_correlations(matrix: DataFrame, needle: str = "Nurse") -> DataFrame:
-    """Unrounded r of the nurse dimension against both outcomes; always one row."""
-    nurse = _nurse_dimension(matrix, needle)
-    xs = matrix.where(F.col("care_dimension") == nurse).select("provider_id", F.col("avg_score").alias("x"))
-    ys = matrix.where(F.col("care_dimension").isin(list(OUTCOMES))).select(
-        "provider_id", F.col("care_dimension").alias("outcome"), F.col("avg_score").alias("y")
-    )
-    pairs = xs.join(ys, "provider_id")
+    """Unrounded r of the nurse dimension against both outcomes; always one row.
 
-    def r_for(outcome: str):
-        hit = F.col("outcome") == outcome
-        return pearson(F.when(hit, F.col("y")), F.when(hit, F.col("x")))
-
-    return pairs.agg(r_for(OVERALL).alias("rating_r"), r_for(RECOMMEND).alias("recommend_r")).select(
-        nurse.alias("nurse_dimension"), "rating_r", "recommend_r"
+    Of several nurse dimensions the first by name counts. Sums are kept for
+    each, so the matrix is read once.
+    """
+    nurse = F.col("nurse_score")
+    each = _nurse_scores(matrix, needle).groupBy("dimension").agg(
+        pearson(F.col("overall_score"), nurse).alias("rating_r"), pearson(F.col("recommend_score"), nurse).alias("recommend_r")
+    )
+    return each.agg(
+        F.min("dimension").alias("nurse_dimension"),
+        F.min_by("rating_r", "dimension").alias("rating_r"),
+        F.min_by("recommend_r", "dimension").alias("recommend_r"),
     )
 
 
 def nurse_rating_pairs(matrix: DataFrame, needle: str = "Nurse") -> DataFrame:
-    """Each provider's nurse score beside its overall-rating score."""
-    nurse = _nurse_dimension(matrix, needle)
-    xs = matrix.where(F.col("care_dimension") == nurse).select(
-        "provider_id", F.col("avg_score").alias("nurse_score")
-    )
-    ys = matrix.where(F.col("care_dimension") == OVERALL).select(
-        "provider_id", F.col("avg_score").alias("overall_score")
+    """Each provider's nurse score beside its overall-rating score.
+
+    The few rows per provider are checkpointed: they are read once to find the
+    first nurse dimension by name and once for the result.
+    """
+    scores = _nurse_scores(matrix, needle).checkpoint()
+    first = scores.select(F.min("dimension")).scalar()
+    return scores.where((F.col("dimension") == first) & F.col("overall_score").isNotNull()).select(
+        "provider_id", "nurse_score", "overall_score"
     )
-    return xs.join(ys, "provider_id").select("provider_id", "nurse_score", "overall_score")
 
 
 # --- jobs over a folder of tables ------------------------------------------------
@@ -209,7 +217,9 @@ def _scores_cte(src: str) -> str:
   WHERE suffix(measure_id, '{LINEAR_SUFFIX}') AND linear_mean_value IS NOT NULL
 )"""
 
-_MATRIX = """matrix AS (
+SCORES_CTE = _scores_cte("report_rows")
+
+MATRIX_CTE = """matrix AS (
   SELECT provider_id, care_dimension, avg(linear_mean_value) AS avg_score FROM scores
   WHERE provider_id IS NOT NULL AND care_dimension IS NOT NULL GROUP BY provider_id, care_dimension
 )"""
@@ -232,7 +242,7 @@ _NURSE = """nurse AS (SELECT min(care_dimension) AS d FROM matrix WHERE contains
 CARE_DIMENSION_SCORES_SQL = with_report_rows(
     """SELECT source_file, record_no, provider_id, hospital_name, measure_id, question,
        linear_mean_value, care_dimension FROM scores""",
-    _scores_cte("report_rows"),
+    SCORES_CTE,
 )
 
 _AVERAGES = """SELECT CAST(row_number() OVER (ORDER BY m DESC, care_dimension) AS INTEGER) AS position,
@@ -240,16 +250,16 @@ _AVERAGES = """SELECT CAST(row_number() OVER (ORDER BY m DESC, care_dimension) A
 FROM (SELECT care_dimension, avg(linear_mean_value) AS m FROM scores
       WHERE care_dimension IS NOT NULL GROUP BY care_dimension) g"""
 
-CARE_DIMENSION_AVERAGES_SQL = with_report_rows(_AVERAGES, _scores_cte("report_rows"))
+CARE_DIMENSION_AVERAGES_SQL = with_report_rows(_AVERAGES, SCORES_CTE)
 
 CARE_DIMENSION_AVERAGES_STAR_SQL = with_star_rows(_AVERAGES, _scores_cte("star_rows"))
 
 HOSPITAL_DIMENSION_MATRIX_SQL = with_report_rows(
-    "SELECT * FROM matrix", _scores_cte("report_rows"), _MATRIX
+    "SELECT * FROM matrix", SCORES_CTE, MATRIX_CTE
 )
 
 DIMENSION_CORRELATIONS_SQL = with_report_rows(
-    "SELECT * FROM corr", _scores_cte("report_rows"), _MATRIX, _CORR
+    "SELECT * FROM corr", SCORES_CTE, MATRIX_CTE, _CORR
 )
 
 CORRELATION_MATRIX_SQL = with_report_rows(
@@ -257,8 +267,8 @@ CORRELATION_MATRIX_SQL = with_report_rows(
        max(r) FILTER (WHERE outcome = '{OVERALL}') AS overall_hospital_rating,
        max(r) FILTER (WHERE outcome = '{RECOMMEND}') AS recommend_hospital
 FROM corr GROUP BY care_dimension""",
-    _scores_cte("report_rows"),
-    _MATRIX,
+    SCORES_CTE,
+    MATRIX_CTE,
     _CORR,
 )
 
@@ -272,8 +282,8 @@ NURSE_CORRELATIONS_SQL = with_report_rows(
                THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END
    FROM (SELECT a.avg_score AS x, b.avg_score AS y FROM matrix a JOIN matrix b USING (provider_id)
          WHERE a.care_dimension = (SELECT d FROM nurse) AND b.care_dimension = '{RECOMMEND}') p) AS recommend_r""",
-    _scores_cte("report_rows"),
-    _MATRIX,
+    SCORES_CTE,
+    MATRIX_CTE,
     _NURSE,
 )
 
@@ -281,7 +291,7 @@ NURSE_RATING_PAIRS_SQL = with_report_rows(
     f"""SELECT a.provider_id, a.avg_score AS nurse_score, b.avg_score AS overall_score
 FROM matrix a JOIN matrix b USING (provider_id)
 WHERE a.care_dimension = (SELECT d FROM nurse) AND b.care_dimension = '{OVERALL}'""",
-    _scores_cte("report_rows"),
-    _MATRIX,
+    SCORES_CTE,
+    MATRIX_CTE,
     _NURSE,
 )
