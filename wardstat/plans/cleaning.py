@@ -10,6 +10,7 @@ dashboard's order of steps: rows without a survey count are dropped on the
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +36,8 @@ from wardstat.schema import (
 from wardstat.sources.extract import read_extract_folder
 from wardstat.sources.sinks import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def typed_column(name: str):
     """Typed expression for one survey column of the raw extract."""
@@ -85,7 +88,9 @@ def land_extract(raw: DataFrame, out_path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(out_path)
-    return LandingReport(int(read_obs.get["rows"]), int(written_obs.get["rows"]), out_path)
+    report = LandingReport(int(read_obs.get["rows"]), int(written_obs.get["rows"]), out_path)
+    log.info("landed %d of %d rows at %s", report.rows_written, report.rows_read, report.path)
+    return report
 
 
 def land_extract_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,28 +129,22 @@ def overview_kpis(rows: DataFrame, order: Column | None = None) -> DataFrame:
         F.min_by(F.struct("hospital_name", "response_rate"), best_key).alias("_best"),
     )
     places = rows.groupBy("city", "state").agg(F.sum("completed_surveys").alias("_s"))
-    city = first_by(
-        places.where(F.col("city").isNotNull() & F.col("state").isNotNull()).select(
-            "city", "state", F.coalesce(F.col("_s"), F.lit(0.0)).alias("surveys")
-        ),
-        [F.col("surveys").desc(), F.col("city").asc(), F.col("state").asc()],
-    ).select(F.struct("city", "state", F.col("surveys").cast("long").alias("surveys"))).scalar()
-    state = first_by(
-        places.where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.coalesce(F.sum("_s"), F.lit(0.0)).alias("surveys")),
-        [F.col("surveys").desc(), F.col("state").asc()],
-    ).select(F.struct("state", F.col("surveys").cast("long").alias("surveys"))).scalar()
-    return overall.select(
+    # The smallest key is the winner: most surveys first, then by name.
+    surveys = F.coalesce(F.col("_s"), F.lit(0.0))
+    city_key = F.when(F.col("city").isNotNull() & F.col("state").isNotNull(), F.struct((-surveys).alias("minus"), "city", "state"))
+    states = places.groupBy("state").agg(F.sum("_s").alias("_s"), F.min(city_key).alias("_city"))
+    state_key = F.when(F.col("state").isNotNull(), F.struct((-surveys).alias("minus"), "state"))
+    winners = states.agg(F.min("_city").alias("_city"), F.min(state_key).alias("_state"))
+    return overall.crossJoin(winners).select(  # one row each
         "total_surveys",
         "total_hospitals",
         F.col("_best.hospital_name").alias("best_hospital_name"),
         F.col("_best.response_rate").alias("best_response_rate"),
-        city.getField("city").alias("top_city"),
-        city.getField("state").alias("top_city_state"),
-        city.getField("surveys").alias("top_city_surveys"),
-        state.getField("state").alias("top_state"),
-        state.getField("surveys").alias("top_state_surveys"),
+        F.col("_city.city").alias("top_city"),
+        F.col("_city.state").alias("top_city_state"),
+        (-F.col("_city.minus")).cast("long").alias("top_city_surveys"),
+        F.col("_state.state").alias("top_state"),
+        (-F.col("_state.minus")).cast("long").alias("top_state_surveys"),
     )
 
 

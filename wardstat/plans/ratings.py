@@ -177,11 +177,12 @@ def drilldown_options_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_drilldown(hospital_ratings(_rows(spark, folder)))
+    # Read several times to choose the default place, so the raw text is parsed once.
+    return rating_drilldown(hospital_ratings(_rows(spark, folder)).checkpoint())
 
 
 def rating_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_tree(hospital_ratings(_rows(spark, folder)))
+    return rating_tree(hospital_ratings(_rows(spark, folder)).checkpoint())
 
 
 def multi_hospital_cities_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from wardstat.operators.firsts import (
 )
 from wardstat.operators.joins import broadcast_if_at_most, sized_side
 from wardstat.operators.numbering import number_in_order
-from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract
+from wardstat.plans.cleaning import LANDED_ROWS_SQL, clean_extract, land_extract_job
 from wardstat.schema import (
     EXTRACT_ORDER,
     FLAT_STAR_COLUMNS,
@@ -473,7 +473,7 @@ def fact_survey_response_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = land_extract_job(spark, folder)  # every table reads the stored rows
     return conform_check(build_star(clean), clean)
 
 
@@ -501,7 +501,7 @@ def audit_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_base_rebuilt_star_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows after a round trip of the extract through a rebuilt star."""
-    return star_report_rows(build_star(_clean(spark, folder)))
+    return star_report_rows(build_star(land_extract_job(spark, folder)))
 
 
 # --- DuckDB statements of the same results (used by the tests) ------------------

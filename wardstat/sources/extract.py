@@ -48,8 +48,8 @@ def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files at ``path`` by their header: the column names, in order."""
-    lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-    first = lines.where(F.col("block") == 0).groupBy("file").agg(F.first("value").alias("header"))
+    lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("position"))
+    first = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "position").alias("header"))
     found: dict[tuple[str, ...], list[str]] = {}
     for row in first.collect():
         names = tuple(next(csv.reader([row.header.lstrip("\ufeff").rstrip("\r")])))
