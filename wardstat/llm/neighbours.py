@@ -3,13 +3,14 @@
 Vectors are projected on random lines, and each projection is kept as one
 sorted array. A query opens a window around its own projection in every array
 and counts how often it meets each vector there; windows that widen step by
-step serve all radii (virtual rehashing). Vectors met in at least half of the
-arrays are verified by their true distance. A search ends once the windows are
-as wide as the k-th best distance found, since nearer vectors would then have
-been met with near certainty.
-
-Vectors and queries are dealt into blocks of bounded size. Each pair of blocks
-is searched on its own, and the best of all blocks are merged.
+step serve all radii (virtual rehashing). A vector is met in half of the arrays
+once the windows are about two thirds as wide as its distance. So vectors reach
+that threshold nearly in the order of their distance, and only those that do
+are verified. A search ends when the windows have passed the width at which the
+k-th best vector found was due, and a little more to allow for chance.
+
+Vectors are dealt into blocks of bounded size, each with its own index. Queries
+visit every block, and the best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.tables import stored
 
-LINES = 48
-# Arrays in which a vector must be met; one at the window's width is met in about 33 of 48.
-THRESHOLD = 24
-WIDEN = 1.5
+LINES = 256
+# Arrays in which a vector must be met before it is verified.
+THRESHOLD = LINES // 2
+# Half of all normal deviates lie within 0.6745; windows this wide, as a share of its distance, meet a vector that often.
+REACH = 0.6745 * 1.08
+WIDEN = 1.3
 VECTOR_BLOCK = 4_096
-QUERY_BLOCK = 1_024
+QUERY_BLOCK = 16_384
 
 
 class ProjectionIndex:
@@ -36,29 +39,47 @@ class ProjectionIndex:
         order = np.argsort(ids)
         self.ids, self.vectors = ids[order], vectors[order]
         self.lines = np.random.default_rng(5).standard_normal((vectors.shape[1], LINES))
-        found = self.vectors @ self.lines
-        self.order = np.argsort(found, axis=0).T.copy()
-        self.values = np.sort(found, axis=0).T.copy()
+        found = (self.vectors @ self.lines).T
+        places = np.argsort(found, axis=1)
+        self.order = places.astype(np.int32).ravel()
+        self.low, self.high = found.min(axis=1), found.max(axis=1)
         self.spread = float(found.std()) or 1.0
+        # One array after the other, shifted so that a single search serves all of them.
+        self.shift = np.arange(LINES) * (float((self.high - self.low).max()) + 1) - self.low
+        self.values = (np.take_along_axis(found, places, axis=1) + self.shift[:, None]).ravel()
+        self.first = np.arange(LINES) * len(ids)
+        self.verified = 0
+
+    def _edges(self, centre: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """Where each array's window begins and ends."""
+        start = np.searchsorted(self.values, np.clip(centre - width, self.low, self.high) + self.shift)
+        end = np.searchsorted(self.values, np.clip(centre + width, self.low, self.high) + self.shift, "right")
+        # A window beside its whole array is empty.
+        return np.where(centre - width > self.high, end, start), np.where(centre + width < self.low, start, end)
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the nearest vectors found, without ``own``; ties to smaller ids."""
         centre, width = query @ self.lines, 0.1 * self.spread
-        distances = np.full(len(self.ids), np.nan)
+        met, distances = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), np.nan)
+        start, end = self._edges(centre, width)
+        new_from, new_to = start, end
         while True:
-            met = np.concatenate(
-                [o[np.searchsorted(v, c - width) : np.searchsorted(v, c + width, "right")]
-                 for o, v, c in zip(self.order, self.values, centre, strict=True)]
-            )
-            everything = len(met) == self.order.size
-            often = np.bincount(met, minlength=len(self.ids)) >= THRESHOLD
-            new = np.flatnonzero(often & np.isnan(distances))
+            sizes = new_to - new_from
+            entries = np.arange(sizes.sum()) + np.repeat(new_from - np.cumsum(sizes) + sizes, sizes)
+            met += np.bincount(self.order[entries], minlength=len(met))
+            new = np.flatnonzero((met >= THRESHOLD) & np.isnan(distances))
             distances[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(1))
+            self.verified += len(new)
             found = np.flatnonzero(~np.isnan(distances) & (self.ids != own))
             best = found[np.argsort(distances[found], kind="stable")[:k]]
-            if everything or (len(best) == k and distances[best[-1]] <= width):
+            due = REACH * distances[best[-1]] if len(best) == k else np.inf
+            if width >= due or (end - start).sum() == len(self.order):
                 return self.ids[best], distances[best]
-            width *= WIDEN
+            width = min(width * WIDEN, due)
+            wider_start, wider_end = self._edges(centre, width)
+            # Only what the wider windows add is counted.
+            new_from, new_to = np.concatenate([wider_start, end]), np.concatenate([start, wider_end])
+            start, end = wider_start, wider_end
 
 
 def usable(vector: Column) -> Column:
