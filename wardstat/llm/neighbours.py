@@ -41,13 +41,12 @@ class ProjectionIndex:
         self.lines = np.random.default_rng(5).standard_normal((vectors.shape[1], LINES))
         found = (self.vectors @ self.lines).T
         places = np.argsort(found, axis=1)
-        self.order = places.astype(np.int32).ravel()
+        self.order = places.astype(np.uint16).ravel()  # a block has fewer vectors than 65,536
         self.low, self.high = found.min(axis=1), found.max(axis=1)
         self.spread = float(found.std()) or 1.0
         # One array after the other, shifted so that a single search serves all of them.
         self.shift = np.arange(LINES) * (float((self.high - self.low).max()) + 1) - self.low
         self.values = (np.take_along_axis(found, places, axis=1) + self.shift[:, None]).ravel()
-        self.first = np.arange(LINES) * len(ids)
         self.verified = 0
 
     def _edges(self, centre: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +58,13 @@ class ProjectionIndex:
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the nearest vectors found, without ``own``; ties to smaller ids."""
-        centre, width = query @ self.lines, 0.1 * self.spread
+        centre, width = query @ self.lines, 0.3 * self.spread
         met, distances = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), np.nan)
         start, end = self._edges(centre, width)
         new_from, new_to = start, end
         while True:
-            sizes = new_to - new_from
-            entries = np.arange(sizes.sum()) + np.repeat(new_from - np.cumsum(sizes) + sizes, sizes)
-            met += np.bincount(self.order[entries], minlength=len(met))
+            entries = np.concatenate([self.order[a:b] for a, b in zip(new_from.tolist(), new_to.tolist(), strict=True)])
+            met += np.bincount(entries, minlength=len(met))
             new = np.flatnonzero((met >= THRESHOLD) & np.isnan(distances))
             distances[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(1))
             self.verified += len(new)
