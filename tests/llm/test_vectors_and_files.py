@@ -57,3 +57,18 @@ def test_licences_in_headers_tags_and_full_texts(spark):
     found = {r.doc_id: r.licence for r in file_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
     assert [found[100 + i] for i in range(len(full))] == list(full)
+
+
+def test_licences_come_from_the_cosine_with_names_and_texts(spark):
+    # Made-up statements, nearer to or further from a licence's name.
+    texts = [
+        ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"), ("GPL-3.0", "This code is licensed and governed by GPL v3."),
+        ("CC-BY-NC-SA-3.0", "Available under Creative Commons Attribution-NonCommercial-ShareAlike 3.0"), (None, "Licensed under the terms of the contract with Apache County, version 2"),
+        (None, "Released under the GNU General Public License"), ("LGPL-3.0", "under the GNU Library General Public Licence, version 3. Apache licensed friends"), (None, ""),
+    ]
+    rows = [(i, f"p{i}/a.c", text, 0, 0) for i, (_, text) in enumerate(texts)]
+    schema = "doc_id long, path string, text string, licence int, score int"
+    found = {r.doc_id: r for r in file_licences(spark.createDataFrame(rows, schema)).collect()}
+    assert [found[i].licence for i in range(len(texts))] == [name for name, _ in texts]
+    assert all(licences.NAMED <= found[i].score <= 1 for i, (name, _) in enumerate(texts) if name)
+    assert file_licences(spark.createDataFrame([], schema)).collect() == []

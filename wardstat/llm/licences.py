@@ -1,9 +1,9 @@
 """Find the licence of every file: from its own text, or from the nearest directory above it.
 
 A file's own licence is what its SPDX tag declares; else the full licence text
-that its licence passages resemble, by the cosine of their TF-IDF vectors; else a
-licence named in a statement such as "licensed under ...". Versions and variants
-are licences of their own. A licence found in a licence file holds for its
+that its licence passages resemble, by the cosine of their TF-IDF vectors; else the
+licence whose name a statement such as "licensed under ..." resembles, by the same
+measure. Versions and variants are licences of their own. A licence found in a licence file holds for its
 directory and all below it, unless a nearer directory or the file itself says otherwise.
 
 Creative Commons licences (but CC0) and the Affero GPL are known by name and
@@ -25,86 +25,108 @@ from pyspark.sql import functions as F
 from wardstat.llm.tables import TEXT_ID, join_groups, stored, with_text_ids
 
 LICENCE_WORD = (
-    r"(?i)\b(?:licen[cs]e[ds]?|redistributions?|spdx|permission is hereby|neither the names?|creativecommons|cc[ -]by|cc0|[al]?gpl)"
+    r"(?i)\b(?:licen[cs]e[ds]?|redistributions?|spdx|permission is hereby|neither the names?|creative ?commons|cc[ -]by|cc0|[al]?gpl)"
 )
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)(?:[.-][\w.-]+)?$"
 TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
 TERM = "[a-z0-9.]*[a-z0-9]"
 # Least cosine with a full licence text; ordinary prose stays far below.
 SIMILARITY = 0.85
-# Score of a licence that is only named.
-NAMED = 0.8
-
-# What comes before the name of the licence that a file is under; a title has nothing before it.
-GRANT = r"(?:^|\b(?:under|terms of|conditions of|subject to|governed by|licen[cs]e) )(?:[\w.+]+ ){0,6}?"
-VERSION = r"(?:version |v ?)?([0-9](?:\.[0-9])?)\b"
-GNU = r"(?:gnu )?(?:{0} general public licen[cs]e|{1})"
-# Names in lower case without punctuation. The version, where there is one, is the first group that matches.
-NAMES = {
-    "Apache": rf"apache (?:software )?(?:licen[cs]e )?{VERSION}",
-    "MPL": rf"(?:mozilla public licen[cs]e|mpl) {VERSION}",
-    "EPL": rf"(?:eclipse public licen[cs]e|epl) {VERSION}",
-    "CC0": rf"(?:cc0|creative commons zero) (?:universal )?{VERSION}",
-    "MIT": r"mit(?: licen[cs]e\b| ?$)",
-    "ISC": r"isc licen[cs]e\b",
-    "BSD-2-Clause": r"(?:(?:2|two) clause bsd|(?:simplified|freebsd) bsd|bsd (?:2|two) clause)\b",
-    "BSD-3-Clause": r"(?:(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd (?:3|three) clause)\b",
+# Least cosine of a statement with the name of a licence.
+NAMED = 0.6
+
+# Spellings of one word, by the form that the names below use.
+WORDS = {
+    "licen[cs]es?": "license", "creative ?commons(?: org)?": "cc", "attribution": "by", "non ?commercial": "nc", "share ?alike": "sa",
+    "no ?deriv[a-z]*": "nd", "library": "lesser", "zero": "cc0", "lgpl": "gnu lesser general public license",
+    "agpl": "gnu affero general public license", "gpl": "gnu general public license", "mpl": "mozilla public license",
+    "epl": "eclipse public license", "(?:two|2) clause": "twoclause", "(?:three|3) clause": "threeclause",
+    "(?:simplified|freebsd) bsd": "twoclause bsd", "(?:new|modified|revised) bsd": "threeclause bsd",
 }
-for _family, _long, _short in (("GPL", "gnu", "gpl"), ("LGPL", "(?:lesser|library)", "lgpl"), ("AGPL", "affero", "agpl")):
-    _name = GNU.format(_long, _short)
-    NAMES[_family] = rf"(?:version ([0-9](?:\.[0-9])?) of the {_name}|{_name} ?(?:(?:[a-z]+ ){{0,10}}?(?:version |v ?))?([0-9](?:\.[0-9])?)\b)"
-for _rights, _words in {
-    "": "", "-NC": " (?:nc|non ?commercial)", "-SA": " (?:sa|share ?alike)", "-ND": " (?:nd|no ?deriv[a-z]*)",
-    "-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)", "-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv[a-z]*)",
-}.items():
-    NAMES[f"CC-BY{_rights}"] = rf"(?:(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)){_words} (?:international )?{VERSION}"
-# Conditions that stand for a licence by themselves, as in file headers.
-CONDITIONS = {
-    "MIT": "permission is hereby granted free of charge to any person obtaining a copy of this software .*subject to the following conditions",
-    "BSD-3-Clause": "redistributions in binary form must reproduce the above copyright notice.*neither the names?",
-    "BSD-2-Clause": "redistributions in binary form must reproduce the above copyright notice(?!.*neither the names?)",
+# Licences by the words of their name. A family that has versions ends in a dash.
+NAMES = {
+    "Apache-": "apache license", "MPL-": "mozilla public license", "EPL-": "eclipse public license", "CC0-": "cc0",
+    "GPL-": "gnu general public license", "LGPL-": "gnu lesser general public license", "AGPL-": "gnu affero general public license",
+    "MIT": "mit license", "ISC": "isc license", "BSD-2-Clause": "twoclause bsd license", "BSD-3-Clause": "threeclause bsd license",
+    "CC-BY-": "cc by", "CC-BY-NC-": "cc by nc", "CC-BY-SA-": "cc by sa", "CC-BY-ND-": "cc by nd", "CC-BY-NC-SA-": "cc by nc sa", "CC-BY-NC-ND-": "cc by nc nd",
 }
+# Statements that put a file under a licence, and titles, which begin with the name: at most 30 words.
+STATEMENT = (
+    rf"(?:^(?:the )?(?=(?:{'|'.join(sorted({w for name in NAMES.values() for w in name.split()}))})\b)"
+    r"|\b(?:under|terms of|conditions of|subject to|governed by|license) )(?:[\w.+]+ ?){1,30}"
+)
 
 
-def _template_terms() -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """Unit TF-IDF weights of the full licence texts, each term's IDF, and that of unknown terms."""
+def _template_terms() -> tuple[list[tuple[str, str, str, float]], dict[str, float], float]:
+    """Unit TF-IDF weights of the licence texts, each term's IDF, and that of unknown terms.
+
+    Each text is a template as a whole and by the paragraphs that a file's header
+    would be judged by: (template, licence, term, weight).
+    """
     texts = {t.name.removesuffix(".txt"): t.read_text("utf-8") for t in package_files("wardstat.llm").joinpath("licence_texts").iterdir()}
     terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in texts.items()}
     known = {t for found in terms.values() for t in found}
     idf = {t: 1 + math.log((1 + len(terms)) / (1 + sum(t in found for found in terms.values()))) for t in known}
     rows = []
-    for name, found in terms.items():
-        weights = {t: n * idf[t] for t, n in found.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        rows += [(name, t, w / norm) for t, w in weights.items()]
+    for name, text in texts.items():
+        header = "\n".join(block for block in re.split(r"\n[ \t]*\n", text) if re.search(LICENCE_WORD, block))
+        for template, part in ((name, text), (f"{name} header", header)):
+            weights = {t: n * idf[t] for t, n in Counter(re.findall(TERM, part.lower())).items()}
+            norm = math.sqrt(sum(w * w for w in weights.values()))
+            rows += [(template, name, t, w / norm) for t, w in weights.items()]
     return rows, idf, 1 + math.log(1 + len(terms))
 
 
-def named_licence(passage: Column) -> Column:
-    """The licence that a passage puts its file under by name or by its conditions; null if there is none."""
-    plain = F.trim(F.regexp_replace(F.lower(passage), r"(?:[^a-z0-9.+]|\.(?![0-9])|(?<![0-9])\.)+", " "))
+def _name_weights() -> dict[str, float]:
+    """IDF of each word among the licence names."""
+    names = [set(name.split()) for name in NAMES.values()]
+    return {w: 1 + math.log((1 + len(names)) / (1 + sum(w in name for name in names))) for name in names for w in name}
 
-    def named(plain: Column, family: str, pattern: str) -> Column:
-        groups = re.compile(pattern).groups
-        parts = [F.regexp_extract(plain, GRANT + r"\b" + pattern, k + 1) for k in range(groups)]
-        version = F.concat(*parts) if parts else F.lit("")
-        full = F.when(version.contains(".") | (version == ""), version).otherwise(F.concat(version, F.lit(".0")))
-        name = F.concat(F.lit(family + "-" * bool(groups)), full)
-        return F.when(plain.rlike(GRANT + r"\b" + pattern), name)
 
-    def best(plain: Column) -> Column:
-        found = [named(plain, *item) for item in NAMES.items()]
-        return F.array_max(F.array(*found, *[F.when(plain.rlike(p), F.lit(name)) for name, p in CONDITIONS.items()]))
+def stated_licences(passage: Column) -> Column:
+    """The licences that a passage puts its file under by name: an array of score and licence.
 
-    # As the element of an array, the plain text is made once and not for every name.
-    return F.transform(F.array(plain), best)[0]
+    Every statement is compared with the names by the cosine of their TF-IDF
+    vectors over the words that names are made of. The version is the first
+    number in the statement; without one, a family with versions is not identified.
+    """
+    weights = _name_weights()
+    weight = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
+    # "v. 2.0" is one phrase; other full stops before a blank end a sentence.
+    plain = F.regexp_replace(F.lower(passage), r"\bv(?:ersion|er)?\.? ?(?=[0-9])", "version ")
+
+    def norm(words: Column) -> Column:
+        return F.sqrt(F.aggregate(words, F.lit(0.0), lambda total, w: total + F.pow(F.try_element_at(weight, w), F.lit(2.0))))
+
+    def compared(statement: Column) -> Column:
+        words = F.array_intersect(F.split(statement, " "), F.array(*[F.lit(w) for w in weights]))
+        version = F.regexp_extract(statement, r"(?<![\w.])([0-9](?:\.[0-9])?)(?![\w.])", 1)
+        full = F.when(version.contains(".") | (version == ""), version).otherwise(F.concat(version, F.lit(".0")))
+        found = []
+        for licence, name in NAMES.items():
+            shared = F.array_intersect(words, F.array(*[F.lit(w) for w in name.split()]))
+            own = math.sqrt(sum(weights[w] ** 2 for w in name.split()))
+            score = F.when(F.size(words) > 0, F.least(F.pow(norm(shared), F.lit(2.0)) / (norm(words) * own), F.lit(1.0)))
+            named = F.concat(F.lit(licence), full) if licence.endswith("-") else F.lit(licence)
+            usable = (score >= NAMED) & (full != "") if licence.endswith("-") else score >= NAMED
+            found.append(F.when(usable, F.struct(score.alias("score"), named.alias("licence"))))
+        return F.array_max(F.array(*found))
+
+    def statements(sentence: Column) -> Column:
+        text = F.trim(F.regexp_replace(sentence, r"(?:[^a-z0-9.+]|\.(?![0-9])|(?<![0-9])\.)+", " "))
+        for spelling, word in WORDS.items():
+            text = F.regexp_replace(text, rf"\b(?:{spelling})\b", word)
+        return F.regexp_extract_all(text, F.lit(STATEMENT), F.lit(0))
+
+    sentences = F.filter(F.split(plain, r"[.!?]\s|\n[ \t]*\r?\n"), lambda x: x.rlike(LICENCE_WORD))
+    return F.filter(F.transform(F.flatten(F.transform(sentences, statements)), compared), lambda x: x.isNotNull())
 
 
 def passage_licences(passages: DataFrame) -> DataFrame:
     """The licence of each ``passage`` that has one, by its ``passage_id``: passage_id, licence, score."""
     rows, idf, unknown = _template_terms()
     spark = passages.sparkSession
-    templates = F.broadcast(spark.createDataFrame(rows, "licence string, term string, share double"))
+    templates = F.broadcast(spark.createDataFrame(rows, "template string, licence string, term string, share double"))
     values = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
     terms = (
         passages.select("passage_id", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
@@ -112,16 +134,18 @@ def passage_licences(passages: DataFrame) -> DataFrame:
         .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     )
     norms = terms.groupBy("passage_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = terms.join(templates, "term").groupBy("passage_id", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    products = terms.join(templates, "term").groupBy("passage_id", "template", "licence").agg(
+        F.sum(F.col("weight") * F.col("share")).alias("product")
+    )
     alike = products.join(norms, "passage_id").select(
         "passage_id", "licence", F.least(F.col("product") / F.col("norm"), F.lit(1.0)).alias("score")
     ).where(F.col("score") >= SIMILARITY)
     tag = F.regexp_extract("passage", TAG, 1)
-    stated = passages.select(
-        "passage_id", F.when(tag != "", tag).otherwise(named_licence(F.col("passage"))).alias("licence"),
-        F.when(tag != "", 1.0).otherwise(NAMED).alias("score"),
-    ).where("licence is not null")
-    best = alike.unionByName(stated).groupBy("passage_id").agg(F.max(F.struct("score", "licence")).alias("best"))
+    tagged = passages.select("passage_id", tag.alias("licence"), F.lit(1.0).alias("score")).where("licence != ''")
+    named = passages.select("passage_id", F.array_max(stated_licences(F.col("passage"))).alias("best")).select("passage_id", "best.licence", "best.score")
+    # A tag says more than a text, and a text more than the licences that it names.
+    ranked = [rows.withColumn("_rank", F.lit(rank)) for rank, rows in enumerate((named.where("licence is not null"), alike, tagged))]
+    best = ranked[0].unionByName(ranked[1]).unionByName(ranked[2]).groupBy("passage_id").agg(F.max(F.struct("_rank", "score", "licence")).alias("best"))
     return best.select("passage_id", "best.licence", "best.score")
 
 
@@ -131,8 +155,8 @@ def file_licences(files: DataFrame) -> DataFrame:
     ``files`` has a ``doc_id``, which may be missing or repeated, a ``path`` with parts separated by "/", and
     the whole ``text``. ``found_in`` is the file's own path, or the directory whose
     licence file it follows; both, and ``licence``, are null if there is none.
-    ``score`` is 1 for an SPDX tag, the cosine for a full text, and ``NAMED`` for a
-    name. Several licences in one file count by best score, then by name.
+    ``score`` is 1 for an SPDX tag, else the cosine with the licence's text or name.
+    Several licences in one file count by best score, then by name.
     """
     is_licence_file = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
     blocks = F.filter(F.split("text", r"\r?\n[ \t]*\r?\n"), lambda block: block.rlike(LICENCE_WORD))
