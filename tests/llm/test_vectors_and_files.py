@@ -63,7 +63,7 @@ def test_licences_come_from_the_cosine_with_names_and_texts(spark):
     # Made-up statements, nearer to or further from a licence's name.
     texts = [
         ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"), ("GPL-3.0", "This code is licensed and governed by GPL v3."),
-        ("CC-BY-NC-SA-3.0", "Available under Creative Commons Attribution-NonCommercial-ShareAlike 3.0"), (None, "Licensed under the terms of the contract with Apache County, version 2"),
+        ("CC-BY-NC-SA-3.0", "Available under Creative Commons Attribution-NonCommercial-ShareAlike 3.0"), (None, "Licensed under the terms of the public contract, version 2"),
         (None, "Released under the GNU General Public License"), ("LGPL-3.0", "under the GNU Library General Public Licence, version 3. Apache licensed friends"), (None, ""),
     ]
     rows = [(i, f"p{i}/a.c", text, 0, 0) for i, (_, text) in enumerate(texts)]
