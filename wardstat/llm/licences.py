@@ -128,8 +128,9 @@ def passage_licences(passages: DataFrame) -> DataFrame:
     spark = passages.sparkSession
     templates = F.broadcast(spark.createDataFrame(rows, "template string, licence string, term string, share double"))
     values = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
+    # Dealt out by passage once, all sums over its terms stay where they are.
     terms = (
-        passages.select("passage_id", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
+        passages.repartition("passage_id").select("passage_id", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
         .groupBy("passage_id", "term").agg(F.count("*").alias("n")).join(values, "term", "left")
         .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     )
