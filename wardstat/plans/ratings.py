@@ -53,11 +53,12 @@ def drilldown_options(
 
 
 def _chosen_place(ratings: DataFrame, state: str | None, county: str | None) -> tuple[Column, Column]:
-    state_c = F.lit(state) if state is not None else ratings.select(F.min("state")).scalar()
+    """State and county to show; by default the first county of the first state, found in one subquery."""
     if county is not None:
-        return state_c, F.lit(county)
-    county_c = ratings.where(F.col("state") == state_c).select(F.min("county_name")).scalar()
-    return state_c, county_c
+        return F.lit(state) if state is not None else ratings.select(F.min("state")).scalar(), F.lit(county)
+    among = ratings if state is None else ratings.where(F.col("state") == F.lit(state))
+    first = among.select(F.min(F.struct("state", "county_name"))).scalar()
+    return first.getField("state"), first.getField("county_name")
 
 
 def rating_drilldown(
@@ -177,12 +178,11 @@ def drilldown_options_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
-    # Read several times to choose the default place, so the raw text is parsed once.
-    return rating_drilldown(hospital_ratings(_rows(spark, folder)).checkpoint())
+    return rating_drilldown(hospital_ratings(_rows(spark, folder)))
 
 
 def rating_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_tree(hospital_ratings(_rows(spark, folder)).checkpoint())
+    return rating_tree(hospital_ratings(_rows(spark, folder)))
 
 
 def multi_hospital_cities_job(spark: SparkSession, folder: str) -> DataFrame:
