@@ -14,6 +14,7 @@ from wardstat.llm.bpe import default_ranks, encode_documents
 from wardstat.llm.exact_dedup import drop_exact_duplicates
 from wardstat.llm.mixing import mixed_documents
 from wardstat.llm.near_dedup import drop_near_duplicates
+from wardstat.llm.quality import train as train_quality
 from wardstat.llm.tables import read_documents, stored
 from wardstat.llm.toxicity import drop_toxic
 
@@ -34,8 +35,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source's share of words; documents taken repeatedly become repeated rows."""
-    return mixed_documents(docs)
+    """Take each source's share of words, good documents first; those taken repeatedly become repeated rows."""
+    return mixed_documents(docs, train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
