@@ -10,17 +10,22 @@ Documents with the same shingle set are one class from the start. Bands of
 registers propose pairs of classes, the likelihood of all registers discards
 hopeless pairs, and the others are compared on their full sets. To avoid all
 pairs of a large group, each document is first compared with the most promising
-of a few centres, which joins most of the group. The documents left outside its
-largest part are then indexed in blocks, and the group's sets stream past them.
+of a few centres, which joins most of the group. Within each band, the sketches
+of documents left outside its largest part are then compared with all others.
+Only parts with a promising pair between them form a group in which full sets
+are compared, so chance meetings in bands don't chain unrelated documents.
+Both comparisons index the documents outside the largest part in blocks, and the
+others stream past them in tiles, so that a large group spreads over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.components import components
@@ -37,6 +42,10 @@ LAST = 2_000
 RATE = 1e-9
 # Documents that one task indexes when it compares them with the rest of their group.
 BLOCK = 256
+# Documents that one task compares with a block.
+TILE = 4_096
+# Sketches compared with a block at once.
+ROWS = 32
 # A pair is discarded if its registers are exp(12) times likelier at another, smaller similarity.
 LEAST_LOG_RATIO = -12.0
 
@@ -116,6 +125,113 @@ def _promising(similarity: float):
     return run
 
 
+def least_equal(similarity: float) -> int:
+    """Equal registers below which a pair is hopeless: sets of ``similarity`` have fewer once in exp(24) pairs."""
+    share = np.arange(1, REGISTERS) / REGISTERS
+    unlikely = share * np.log(share / similarity) + (1 - share) * np.log((1 - share) / (1 - similarity))
+    return 1 + int(np.sum((share < similarity) & (REGISTERS * unlikely > -2 * LEAST_LOG_RATIO)))
+
+
+def _promising_parts(similarity: float):
+    """Pairs of components with a promising pair of documents, from rows dealt by ``_dealt``.
+
+    Sketches of a block are kept while those of its tile stream past. Pairs that
+    earlier ones of the same batch connect already are left out.
+    """
+    least = least_equal(similarity) if similarity < 1 else REGISTERS
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, block = None, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.stack([batch.column(i).to_numpy() for i in range(4)])
+            part, size = batch.column(4).to_numpy(), batch.column(5).to_numpy().astype(float)
+            sketch = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            found, waiting, towards = [], [], {}
+
+            def end_of(node: int) -> int:
+                while (after := towards.get(node, node)) != node:
+                    towards[node] = towards.get(after, after)
+                    node = after
+                return node
+
+            def ends_of(nodes: np.ndarray) -> np.ndarray:
+                return np.array([end_of(x) for x in nodes.tolist()], np.int64)
+
+            def judge() -> None:
+                if waiting:
+                    a, b, n, m, first, second = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                    keep = log_ratio(a, b, n, m, similarity) > LEAST_LOG_RATIO
+                    for x, y in set(zip(first[keep].tolist(), second[keep].tolist(), strict=True)):
+                        if (low := end_of(x)) != (high := end_of(y)):
+                            towards[high] = low
+                            found.append((x, y))
+                    waiting.clear()
+
+            changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                here = tuple(keys[:3, start].tolist())
+                if keys[3, start] == 0:
+                    rows = (sketch[start:end], size[start:end], part[start:end])
+                    block = tuple(np.concatenate(x) for x in zip(block, rows, strict=True)) if here == place else rows
+                    place = here
+                    continue
+                if here != place:
+                    continue
+                for low in range(start, end, ROWS):
+                    some = slice(low, min(low + ROWS, end))
+                    equal = np.bitwise_count(np.packbits(sketch[some, None] == block[0], axis=2).view(np.uint64)).sum(2)
+                    n, m = size[some, None], block[1]
+                    close = 100 * np.minimum(n, m) >= round(100 * similarity) * np.maximum(n, m)
+                    apart = ends_of(part[some])[:, None] != ends_of(block[2])
+                    i, j = np.nonzero((equal >= least) & close & apart)
+                    if len(i):
+                        i += low
+                        waiting.append((sketch[i], block[0][j], size[i], block[1][j], part[i], block[2][j]))
+                    if sum(len(x[0]) for x in waiting) > ROWS * BLOCK // 4:
+                        judge()
+            judge()
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal groups out so that documents outside a group's largest component meet all of the group.
+
+    ``members`` has group, component and doc_id. The documents outside are in one
+    block each, under role 0 for each tile; all are in one tile, under role 1 for
+    each block.
+    """
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("n"))
+    mains = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("blocks"),
+        F.ceil(F.sum("n") / TILE).alias("tiles"),
+    ).where("blocks > 0")
+    placed = members.join(mains, "group")
+
+    def one(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), of)
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    indexed = placed.where("component != main").withColumn("block", one("blocks")).withColumn("tile", each("tiles"))
+    compared = placed.withColumn("tile", one("tiles")).withColumn("block", each("blocks"))
+    columns = ["group", "block", "tile", "role", "component", "doc_id"]
+    return (
+        indexed.withColumn("role", F.lit(0).cast("long")).select(columns)
+        .unionByName(compared.withColumn("role", F.lit(1).cast("long")).select(columns))
+    )
+
+
+def _in_blocks(dealt: DataFrame) -> DataFrame:
+    """Bring each block and tile together, indexed documents first."""
+    return dealt.repartition("group", "block", "tile").sortWithinPartitions("group", "block", "tile", "role")
+
+
 def _confirm(words: int, similarity: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         percent = round(100 * similarity)
@@ -132,21 +248,20 @@ def _confirm(words: int, similarity: float):
 
 
 def _links_to_blocks(words: int, similarity: float):
-    """Compare indexed documents with those that follow them under the same group and block.
+    """Compare indexed documents with those that follow them under the same group, block and tile.
 
-    Rows are sorted by group, block and role (0: to be indexed, 1: to be
-    compared). One link is emitted for each indexed document and component.
+    Rows are sorted by these and role (0: to be indexed, 1: to be compared). One link is emitted for each indexed document and component.
     """
     percent = round(100 * similarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, values, owner, block, linked = None, None, None, [], set()
-        for rows, data, offsets in slices(batches, text=5):
-            columns = [rows.column(i).to_pylist() for i in range(5)]
+        for rows, data, offsets in slices(batches, text=6):
+            columns = [rows.column(i).to_pylist() for i in range(6)]
             found = []
-            for group, part, role, doc, component, own in zip(*columns, shingles(data, offsets, words), strict=True):
-                if key != (group, part):
-                    key, values, block, linked = (group, part), None, [], set()
+            for *at, role, component, doc, own in zip(*columns, shingles(data, offsets, words), strict=True):
+                if key != at:
+                    key, values, block, linked = at, None, [], set()
                 if role == 0:
                     block.append((doc, component, own))
                     continue
@@ -233,35 +348,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     )
     links = stored(confirmed(best.select("best.a", "best.b").distinct()), "centre_links")
 
-    # Bands that still hold several components form groups, in which nothing is left out.
+    # Components that share a band and have a promising pair form groups, in which nothing is left out.
     labelled = members.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", F.col("band").alias("group"), F.coalesce("component", "doc_id").alias("component")
     )
     labelled = stored(labelled, "labelled_members")
-    open_bands = (
-        labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("b"))
-        .where("low < high").select("band", "b")
-    )
-    still = stored(labelled.join(open_bands, "band").select("doc_id", "component", "b").distinct(), "open_members")
-    groups = components(still.select(F.col("doc_id").alias("a"), "b")).toDF("node", "group")
-    still = stored(
-        still.select("doc_id", "component").distinct().join(groups, F.col("doc_id") == F.col("node"))
-        .select("group", "component", "doc_id"),
-        "open_groups",
-    )
-    parts = still.groupBy("group", "component").agg(F.count("*").alias("n"))
-    mains = parts.groupBy("group").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"),
-        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("blocks"),
+    near_parts = stored(
+        _in_blocks(_dealt(labelled).join(sketches, "doc_id"))
+        .select("group", "block", "tile", "role", "component", "n_shingles", "sketch")
+        .mapInArrow(_promising_parts(similarity), "a long, b long").distinct(),
+        "near_parts",
     )
-    placed = still.join(mains, "group").join(candidate_texts, "doc_id")
-    indexed = placed.where("component != main").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    compared = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["group", "block", "role", "doc_id", "component", "text"]
+    groups = components(near_parts).toDF("component", "group")
+    still = stored(labelled.select("doc_id", "component").distinct().join(groups, "component"), "open_groups")
     more = (
-        indexed.withColumn("role", F.lit(0)).select(columns)
-        .unionByName(compared.withColumn("role", F.lit(1)).select(columns))
-        .repartition("group", "block").sortWithinPartitions("group", "block", "role")
+        _in_blocks(_dealt(still).join(candidate_texts, "doc_id"))
+        .select("group", "block", "tile", "role", "component", "doc_id", "text")
         .mapInArrow(_links_to_blocks(words, similarity), "a long, b long")
     )
     joined = stored(components(links.unionByName(more)), "components")
