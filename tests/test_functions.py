@@ -32,6 +32,13 @@ def test_dates_need_a_real_day(spark):
     assert got == [dt.date(2015, 4, 1), dt.date(2015, 4, 1), None, dt.date(2015, 4, 1), None, None, None, None]
 
 
+def test_cells_are_parsed_whatever_they_start_with(spark):
+    raw = ["A1", "z1", "~1", "@1", "_1", "\u00e91", "\u00a012", "\u300012", "\x0012", "007", "-0.5e1"]
+    assert _one(spark, parse_number, raw) == [None] * 6 + [12.0, 12.0, None, 7.0, -5.0]
+    days = ["1/1/0000", "2/29/2021", "13/1/2020", "1/1/2020 ", "2020-01-01T00", "12/31/9999"]
+    assert [str(d) for d in _one(spark, lambda c: parse_date(c).cast("string"), days)] == ["0000-01-01"] + ["None"] * 4 + ["9999-12-31"]
+
+
 def test_null_tokens_are_exact(spark):
     raw = ["Not Applicable", "not applicable", "N/A", "Not Available", " NA", "", "#N/A N/A"]
     assert _one(spark, null_tokens, raw) == [None, "not applicable", None, "Not Available", " NA", None, None]
