@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -11,7 +14,7 @@ from wardstat.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from wardstat.llm.language_model import score_documents
 from wardstat.llm.mixing import mix, mixed_documents
 from wardstat.llm.near_dedup import near_duplicate_groups
-from wardstat.llm.substring_dedup import LENGTH, remove_repeats
+from wardstat.llm.substring_dedup import FILTER_BITS, LENGTH, _runs, remove_repeats
 from wardstat.llm.surrogates import replace_entities
 from wardstat.llm.toxicity import score, train
 from pyspark.sql import functions as F
@@ -90,6 +93,17 @@ def test_repeated_passages(docs, texts):
         assert bytes(found[i].kept_bytes) == rest and found[i].n_removed == len(covered)
 
 
+def test_exchanged_passages_are_small():
+    # Made-up prose in which everything occurs twice.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeiorstnlm", k=rng.randint(2, 9))) for _ in range(2_000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(300)]
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": [*texts, *texts]})
+    all_repeat = SimpleNamespace(value=np.full(1 << (FILTER_BITS - 3), 255, np.uint8))
+    sent = sum(len(x) for b in _runs(all_repeat, 8)([rows]) for c in b.columns[2:] for x in c.to_pylist())
+    assert sent < 2.5 * sum(map(len, texts))
+
+
 def test_tokens_match_tiktoken_and_decode(docs, texts):
     ranks = default_ranks()
     other = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -10,7 +10,7 @@ bytes. Two steps leave only the suffixes that matter, without losing a repeat:
 
 Each task sorts the suffixes at its remaining anchors, joins equal ones and
 sends them as front-coded runs: each suffix tells only where it departs from the
-one before. Runs meet by gram and are combined by a loser tree that carries
+one before, and all is compressed. Runs meet by gram and are combined by a loser tree that carries
 common-prefix lengths, so no prefix is compared twice. Neighbours in the merged
 order with long common prefixes, and equal bytes before the anchor, then show
 which strings occurred earlier.
@@ -47,7 +47,7 @@ NO_ID = -(1 << 63)
 # Text bytes whose hashes a task holds at a time.
 SLICE_BYTES = 1 << 20
 
-RUN_SCHEMA = "part int, common binary, rest binary, doc binary, position binary, after binary, before binary"
+RUN_SCHEMA = "part int, anchors long, common binary, rest binary, doc binary, position binary, after binary, before binary"
 
 
 def _sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -91,6 +91,14 @@ def _common(records: np.ndarray) -> np.ndarray:
     return out
 
 
+def _packed(column: np.ndarray) -> bytes:
+    return pa.compress(column.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+
+
 def _runs(table: Broadcast, parts: int):
     """Each task's sorted runs; spans that the task itself shows to be repeated come with part -1."""
 
@@ -119,9 +127,9 @@ def _runs(table: Broadcast, parts: int):
             shared = _common(records[at]) if number >= 0 else np.zeros(0, np.uint8)
             rest = records[at][np.arange(WIDTH) >= shared[:, None]] if number >= 0 else shared
             columns = (shared, rest, doc[at], position[at].astype(np.int32), after[at].astype(np.uint8), before[at].astype(np.uint8))
-            out.append((number, *[c.tobytes() for c in columns]))
+            out.append((number, len(at), *[_packed(c) for c in columns]))
         names = [f.split()[0] for f in RUN_SCHEMA.split(", ")]
-        types = [pa.int32(), *[pa.binary()] * 6]
+        types = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,15 +254,16 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         decoded, runs = [], []
-        for _, common, rest, doc, position, after, before in rows:
-            common, rest = np.frombuffer(common, np.uint8), np.frombuffer(rest, np.uint8)
+        for _, count, common, rest, doc, position, after, before in rows:
+            common = _unpacked(common, np.uint8, count)
+            rest = _unpacked(rest, np.uint8, count * WIDTH - int(common.sum(dtype=np.int64)))
             new = np.arange(WIDTH) >= common[:, None]
             source = np.maximum.accumulate(np.where(new, np.arange(len(common))[:, None], 0), axis=0)
             records = np.zeros(new.shape, np.uint8)
             records[new] = rest
             records = np.take_along_axis(records, source, 0)
-            decoded.append((records, np.frombuffer(doc, np.int64), np.frombuffer(position, np.int32),
-                            np.frombuffer(after, np.uint8), np.frombuffer(before, np.uint8)))
+            decoded.append((records, _unpacked(doc, np.int64, count), _unpacked(position, np.int32, count),
+                            _unpacked(after, np.uint8, count), _unpacked(before, np.uint8, count)))
             joined = records.tobytes()
             runs.append(([joined[i : i + WIDTH] for i in range(0, len(joined), WIDTH)], common.tolist()))
         of_run, of_place, common = merge_runs(runs)
@@ -269,8 +278,9 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if row[0] < 0:
-                doc, position = np.frombuffer(row[3], np.int64), np.frombuffer(row[4], np.int32).astype(np.int64)
-                yield spans(doc, position - np.frombuffer(row[6], np.uint8), position + np.frombuffer(row[5], np.uint8))
+                _, count, _, _, doc, position, after, before = row
+                doc, position = _unpacked(doc, np.int64, count), _unpacked(position, np.int32, count).astype(np.int64)
+                yield spans(doc, position - _unpacked(before, np.uint8, count), position + _unpacked(after, np.uint8, count))
                 continue
             if held and held[0][0] != row[0]:
                 yield solve(held)
@@ -333,7 +343,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spread = F.when(F.col("part") < 0, F.xxhash64("doc")).otherwise(F.col("part"))
     # Partitions grow in number with the text, so that a task's share does not.
     partitions = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    merged = runs.repartition(partitions, spread).sortWithinPartitions("part")
+    # Each part has a partition of its own, so no task is dealt several by chance.
+    merged = runs.repartitionById(partitions, F.pmod(spread, F.lit(partitions)).cast("int")).sortWithinPartitions("part")
     spans = merged.mapInArrow(_merge, "of long, start long, end long")
     by_text = (
         spans.groupBy("of").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
