@@ -12,6 +12,7 @@ from tests.oracle import canon
 from tests.rows import hospital, raw_rows
 from wardstat.operators.order_stats import exact_medians, round_bins, values_in_order
 from wardstat.plans.cleaning import clean_extract
+from wardstat.plans import corrections
 from wardstat.plans.corrections import apply_corrections
 from wardstat.plans.trends import care_score_distribution, rating_drivers
 
@@ -105,3 +106,11 @@ def test_corrections_keep_the_last_whole_record(spark):
     assert kept.where("source_file = 'fix.csv'").select("star_rating", "completed_surveys").first() == (None, None)
     assert canon(apply_corrections(kept).collect()) == canon(kept.collect())
     assert kept.where(F.lit(False)).count() == 0
+
+
+def test_more_records_make_more_tasks_for_corrections(spark, monkeypatch):
+    monkeypatch.setattr(corrections, "TASK_RECORDS", 5)
+    records = [hospital(provider_id=f"{i}", record_no=i) for i in range(200)]
+    kept = apply_corrections(clean_extract(raw_rows(spark, records)))
+    sizes = kept.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 40 and sizes[1] == 200
