@@ -1,9 +1,11 @@
 """Neighbouring hospitals at places where coordinates are awkward, and against all pairs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, data_dir, duck
 from tests.rows import hospital, raw_rows
+from wardstat.plans import nearby
 from wardstat.plans.cleaning import report_rows
 from wardstat.plans.nearby import NEARBY_HOSPITALS_SQL, nearby_hospitals, nearby_hospitals_job
 
@@ -28,3 +30,11 @@ def test_date_line_and_pole(spark):
 def test_same_point_and_unusable_rows(spark):
     places = ["(10.5, 180.0)", "(10.50, -180)", "(10.6, 180.0)", None, "", "no point", "(1.0, 2.0) later", "(1, x)"]
     assert _found(spark, places, 0) == {"1": (1, 2.0, 1), "2": (1, 1.0, 0), "3": (0, None, 0)}
+
+
+def test_sites_are_compared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "TASK_SITES", 5)
+    records = [hospital(provider_id=f"{i}", star_rating="3", location=f"(10.0, {i / 1000})") for i in range(200)]
+    found = nearby_hospitals(report_rows(raw_rows(spark, records)), 50)
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40
+    assert found.where("nearby = 199").count() == 200

@@ -23,6 +23,9 @@ ROUNDING_KM = 1e-9
 
 SITE = ["provider_id", "latitude", "longitude"]
 
+# Sites that one task compares with those around them.
+TASK_SITES = 500
+
 
 def hospital_sites(rows: DataFrame) -> DataFrame:
     """One row per provider and point with its mean star rating, from report rows.
@@ -61,7 +64,10 @@ def nearby_hospitals(rows: DataFrame, km: float = 50.0) -> DataFrame:
     others = sites.select(*[F.col(c).alias(f"other_{c}") for c in sites.columns], F.struct(*[at.alias(axis) for axis, at in cube.items()]).alias("cube"))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in place))
     # Every site meets itself, so sites without neighbours stay.
-    pairs = sites.withColumn("cube", F.explode(around)).join(broadcast_if_at_most(others, count), "cube").where(distance <= reach)
+    # The few files of sites would make few tasks, though each site meets many others.
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // TASK_SITES)
+    dealt = sites.repartition(partitions, *SITE)
+    pairs = dealt.withColumn("cube", F.explode(around)).join(broadcast_if_at_most(others, count), "cube").where(distance <= reach)
     other = ~(F.struct(*SITE) == F.struct(*[f"other_{c}" for c in SITE]))
     rating = F.col("other_avg_star_rating")
     return pairs.groupBy(*SITE, "avg_star_rating").agg(
