@@ -7,6 +7,7 @@ import pytest
 from tests.rows import BASE_TIME, hospital, raw_rows
 from wardstat.plans import care, overview, ratings, response_rates, star
 from wardstat.plans.cleaning import clean_extract, report_rows
+from wardstat.plans.quality import unparsed_values
 
 
 def test_keys_number_combinations_by_first_appearance(spark):
@@ -54,6 +55,15 @@ def test_unparsed_counts_sum_to_zero_and_keep_their_rows(spark):
     assert {r.state: r.surveys for r in overview.surveys_by_state(rows).collect()} == {"AK": 0.0, "AL": 0.0}
 
 
+def test_unparsed_cells_are_listed_from_one_parse(spark):
+    bad = hospital(star_rating="12d", answer_percent="1e999", completed_surveys="", response_rate=" 7\u00a0", measure_start_date="02/30/2020")
+    raw = raw_rows(spark, [bad, hospital(completed_surveys=None, response_rate="NA"), dict(bad, record_no=1), {}])
+    found = unparsed_values(raw)
+    cells = [("answer_percent", "1e999"), ("measure_start_date", "02/30/2020"), ("star_rating", "12d")]
+    assert sorted(tuple(r) for r in found.collect()) == sorted([("f1.csv", 1, *cell) for cell in cells] * 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("RLIKE(star_rating") == 1
+
+
 def test_ties_go_to_the_smallest_state(spark):
     raw = raw_rows(spark, [hospital(provider_id="1", state="AL"), hospital(provider_id="2", state="AK")])
     assert overview.top_state(report_rows(raw)).first().asDict() == {"state": "AK", "surveys": 300}

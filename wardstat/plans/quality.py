unparsed_values: parse each cell once

Symptom: listing unparseable cells took 796 CPU seconds per GB of extract, nearly all in the one scanning stage.
Evidence: rows were tested as a whole and their cells parsed again after unpivoting. That made the generated method longer than the 8,000 bytes of bytecode the JVM compiles, so it ran interpreted.
Fix: unpivot the seven cells with stack(), nulling those that give a value, and drop the nulls.
Effect: at 1 GB of input CPU 1454 -> 429 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 174 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7236 -> 1671 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 162 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1436 -> 452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 154 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,28 +61,13 @@ def extract_profile(raw: DataFrame) -> DataFrame:
 def unparsed_values(raw: DataFrame) -> DataFrame:
     """One row per cell of a parsed column that holds text but gives no value.
 
-    Rows without any such cell are dropped before the seven cells are
-    unpivoted, so only the few rows that need it are multiplied.
+    Every cell is parsed once: cells that give a value are nulled, then dropped
+    after unpivoting. Testing whole rows first would parse the cells of bad rows
+    twice, in generated code too long for the JVM to compile.
     """
-    any_bad = F.lit(False)
-    for name in PARSED_COLUMNS:
-        any_bad = any_bad | _unparsed(name)
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.col(name).alias("raw_value"),
-                    _unparsed(name).alias("bad"),
-                )
-                for name in PARSED_COLUMNS
-            ]
-        )
-    ).alias("cell")
-    exploded = raw.where(any_bad).select("source_file", "record_no", cells)
-    return exploded.where(F.col("cell.bad")).select(
-        "source_file", "record_no", F.col("cell.column_name"), F.col("cell.raw_value")
-    )
+    cells = [c for name in PARSED_COLUMNS for c in (F.lit(name), F.when(_unparsed(name), F.col(name)))]
+    stacked = F.stack(F.lit(len(PARSED_COLUMNS)), *cells).alias("column_name", "raw_value")
+    return raw.select("source_file", "record_no", stacked).where(F.col("raw_value").isNotNull())
 
 
 def repeated_records(raw: DataFrame) -> DataFrame:
